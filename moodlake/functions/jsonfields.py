@@ -24,19 +24,34 @@ def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
+#: JSON type of each leading word of a variant schema; integral decimals are renamed first.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BIGINT": "integer",
+    "INT": "integer",
+    "SMALLINT": "integer",
+    "TINYINT": "integer",
+    "INTEGRAL": "integer",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "FLOAT": "number",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
+
 def json_type(v: Column, path: str) -> Column:
-    """JSON type at ``path``: string, integer, number, boolean, null, object, array; null if absent."""
+    """JSON type at ``path``: string, integer, number, boolean, null, object, array; null if absent.
+
+    The variant schema is computed once and mapped through a literal lookup, so
+    the expression stays small however many fields a query reads.
+    """
     t = F.schema_of_variant(F.variant_get(v, path, "variant"))
-    return (
-        F.when(t == "STRING", "string")
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(t.rlike(r"^DECIMAL\(\d+,0\)$"), "integer")
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "number")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t == "VOID", "null")
-        .when(t.startswith("OBJECT"), "object")
-        .when(t.startswith("ARRAY"), "array")
-    )
+    word = F.regexp_extract(F.regexp_replace(t, r"^DECIMAL\(\d+,0\)$", "INTEGRAL"), r"^([A-Z]+)", 1)
+    lookup = F.create_map(*[F.lit(x) for kv in _JSON_TYPES.items() for x in kv])
+    return F.element_at(lookup, word)
 
 
 def get_string(v: Column, path: str) -> Column:
