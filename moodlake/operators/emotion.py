@@ -9,16 +9,19 @@ model cannot handle get an ``error`` instead of scores.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from typing import Protocol
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodlake.functions.emotion import lexicon_prediction, prediction_struct
+from moodlake.functions.emotion import LEXICON, cue_hits, lexicon_scores_from_hits, prediction_struct
+from moodlake.functions.text import tokens_col
 from moodlake.schemas import EMOTIONS, RAW_SCORES
 
 
@@ -68,6 +71,23 @@ class KeywordModel:
         return out
 
 
+def with_lexicon_prediction(df: DataFrame, text_col: str = "text", out: str = "emotion_prediction") -> DataFrame:
+    """Add the lexicon prediction struct as ``out``; null text gives a null prediction.
+
+    Tokens, hit counts and probabilities are computed in successive projections
+    so every intermediate is evaluated once and the generated code stays small.
+    """
+    hit_cols = {e: f"_hits_{e}" for e in LEXICON}
+    tokens = df.select("*", tokens_col(F.col(text_col)).alias("_tokens"))
+    hits = tokens.select(
+        *df.columns, *[h.alias(hit_cols[e]) for e, h in cue_hits(F.col("_tokens")).items()]
+    )
+    scores = lexicon_scores_from_hits({e: F.col(c) for e, c in hit_cols.items()})
+    probs = hits.select(*df.columns, *[scores[e].alias(f"_p_{e}") for e in EMOTIONS])
+    pred = F.when(F.col(text_col).isNotNull(), prediction_struct({e: F.col(f"_p_{e}") for e in EMOTIONS}))
+    return probs.select(*[c for c in df.columns if c != out], pred.alias(out))
+
+
 def enrich_emotion(df: DataFrame, scorer: Callable[[], EmotionModel] | None = None, text_col: str = "text") -> DataFrame:
     """Add ``emotion_prediction`` to every row; rows with null text stay unscored.
 
@@ -75,7 +95,7 @@ def enrich_emotion(df: DataFrame, scorer: Callable[[], EmotionModel] | None = No
     omitted the lexicon baseline is used.
     """
     if scorer is None:
-        return df.withColumn("emotion_prediction", lexicon_prediction(F.col(text_col)))
+        return with_lexicon_prediction(df, text_col)
     return score_with_model(df, scorer, text_col)
 
 
@@ -127,7 +147,13 @@ def _score_partition(factory: Callable[[], EmotionModel], text_col: str, batch_s
 def score_with_model(
     df: DataFrame, factory: Callable[[], EmotionModel], text_col: str = "text", batch_size: int = 256
 ) -> DataFrame:
-    """Score ``text_col`` with a user model; failures become ``{error}`` predictions."""
+    """Score ``text_col`` with a user model; failures become ``{error}`` predictions.
+
+    This module travels to the Python workers by value, so executors need no
+    installed copy of the package; a factory defined elsewhere must be
+    importable there (or registered by value the same way).
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     schema = T.StructType(
         df.schema.fields
         + [T.StructField(c, T.DoubleType()) for c in SCORE_COLS]

@@ -34,7 +34,7 @@ def day_of_path(path: Column) -> Column:
     y = F.regexp_extract(path, DAY_FOLDERS, 1)
     m = F.regexp_extract(path, DAY_FOLDERS, 2)
     d = F.regexp_extract(path, DAY_FOLDERS, 3)
-    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")))
+    return F.when(y != "", F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
 def lines_of_day(lines: DataFrame, day: str) -> DataFrame:
