@@ -127,18 +127,22 @@ def upsert(posts: DataFrame, updates: DataFrame, order: list[str] = ["path", "li
     """Apply ``updates`` (post rows with ordering columns) to ``posts`` by ``post_id``.
 
     The update latest in ``order`` wins for each id; an existing row takes every
-    column from it except ``created_at``; a new row gets the load time.  Rows
+    column from it except ``created_at``.  A new row takes the update's own
+    ``created_at`` when the updates carry one, else the load time.  Rows
     without an update are returned unchanged.  Applying the same updates twice
-    gives the same table.
+    gives the same table.  One shuffle on ``post_id``: updates are reduced to
+    their winner per id (partially, before the shuffle) and full-outer joined.
     """
-    winner = F.max_by(F.struct(*UPDATE_COLUMNS), F.struct(*order))
+    carried = UPDATE_COLUMNS + (["created_at"] if "created_at" in updates.columns else [])
+    winner = F.max_by(F.struct(*carried), F.struct(*order))
     latest = updates.groupBy("post_id").agg(winner.alias("_u"))
     joined = posts.alias("p").join(latest.alias("u"), "post_id", "full_outer")
     has_update = F.col("u._u").isNotNull()
     cols = [
         F.when(has_update, F.col(f"u._u.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in UPDATE_COLUMNS
     ]
-    created = F.coalesce(F.col("p.created_at"), F.current_timestamp()).alias("created_at")
+    new_created = F.col("u._u.created_at") if "created_at" in carried else F.current_timestamp()
+    created = F.coalesce(F.col("p.created_at"), new_created).alias("created_at")
     return joined.select("post_id", *cols, created).select(*POST_COLUMNS)
 
 
