@@ -8,7 +8,7 @@ for the number 3 and a present-but-null key is told apart from an absent one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.text import strip_ws_col
@@ -69,3 +69,15 @@ def get_double(v: Column, path: str) -> Column:
 def has_key(v: Column, path: str) -> Column:
     """True when the key at ``path`` is present (a JSON null counts as present)."""
     return json_type(v, path).isNotNull()
+
+
+def with_parsed(df: DataFrame, source: Column, name: str = "v") -> DataFrame:
+    """Add ``name``: the VARIANT of ``source``, parsed exactly once per row.
+
+    Spark pushes filters below the projection that defines a column and
+    inlines its expression into every reference, so a filter on several
+    fields of a parsed line would parse the line once per field.  The parse is
+    therefore produced by a one-element ``inline``: filters on anything derived
+    from it stay above it and read the parsed value.
+    """
+    return df.select("*", F.inline(F.array(F.struct(source.alias(name)))))

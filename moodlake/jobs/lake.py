@@ -49,13 +49,19 @@ def _parsed_with_variant(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_scored(spark: SparkSession, root: str) -> DataFrame:
-    """Tag non-corrupt lines ``scored``; the scored and unscored sides are written apart."""
-    scored, unscored = E.split_scored(_parsed_with_variant(spark, root))
+    """Tag non-corrupt lines ``scored``; the scored and unscored sides are written apart.
+
+    One pass writes every line under ``side=scored|unscored|corrupt``; reading
+    back two sides prunes folders instead of filtering on parsed fields (a
+    filter there would be pushed into the parsing and re-parse each line).
+    """
+    parsed = E.parse_event_lines(event_lines(spark, root), keep_variant=True)
+    flag = E.scored_flag(F.col("v"))
+    side = F.when(F.col("corrupt"), "corrupt").when(flag, "scored").otherwise("unscored")
     out = work_dir(spark, "split-scored")
-    cols = ["path", "line_no", "id", "scored"]
-    scored.select(*cols).write.parquet(f"{out}/scored")
-    unscored.select(*cols).write.parquet(f"{out}/unscored")
-    return spark.read.parquet(f"{out}/scored").unionByName(spark.read.parquet(f"{out}/unscored"))
+    parsed.select("path", "line_no", "id", flag.alias("scored"), side.alias("side")).write.partitionBy("side").parquet(out)
+    written = spark.read.parquet(out)
+    return written.filter(F.col("side").isin("scored", "unscored")).select("path", "line_no", "id", "scored")
 
 
 def flatten_post_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -126,29 +132,39 @@ def prediction_failures_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_emotions(spark: SparkSession, root: str) -> DataFrame:
-    """Keep usable predictions, score the rest with the lexicon; lines without text set aside."""
-    parsed = _parsed_with_variant(spark, root)
-    has_text = F.coalesce(F.col("text").isNotNull(), F.lit(False))
-    parsed.filter(~has_text).select("path", "line_no", "line").write.parquet(work_dir(spark, "backfill-set-aside"))
+    """Keep usable predictions, score the rest with the lexicon; lines without text set aside.
+
+    Every line is judged in one pass and written under ``side=`` folders
+    (``kept``, ``no_text``, ``corrupt``); the result is the ``kept`` folder.
+    """
+    parsed = E.parse_event_lines(event_lines(spark, root), keep_variant=True)
     usable = E.scored_flag(F.col("v"))
-    lines = parsed.filter(has_text).select(
+    side = F.when(F.col("corrupt"), "corrupt").when(F.col("text").isNull(), "no_text").otherwise("kept")
+    lines = parsed.select(
         "path",
         "line_no",
+        "line",
         "id",
+        side.alias("side"),
         usable.alias("_usable"),
-        F.when(~usable, F.col("text")).alias("_to_score"),
+        F.when(~usable & F.col("text").isNotNull(), F.col("text")).alias("_to_score"),
         F.try_variant_get(F.col("v"), "$.emotion_prediction.label", "string").alias("_label"),
         F.col("emotion_score").alias("_score"),
     )
     scored = with_lexicon_prediction(lines, "_to_score", "_pred")
-    return scored.select(
+    judged = scored.select(
         "path",
         "line_no",
         "id",
+        F.when(F.col("side") != "kept", F.col("line")).alias("line"),
         F.when(F.col("_usable"), F.col("_label")).otherwise(F.col("_pred.label")).alias("label"),
         F.when(F.col("_usable"), F.col("_score")).otherwise(F.col("_pred.score")).alias("score"),
         (~F.col("_usable")).alias("rescored"),
+        "side",
     )
+    out = work_dir(spark, "backfill-emotions")
+    judged.write.partitionBy("side").parquet(out)
+    return spark.read.parquet(out).filter(F.col("side") == "kept").select("path", "line_no", "id", "label", "score", "rescored")
 
 
 def _backfill(spark: SparkSession, root: str) -> tuple[DataFrame, str]:

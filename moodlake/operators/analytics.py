@@ -166,9 +166,9 @@ def community_daily_emotions(posts: DataFrame) -> DataFrame:
 
 def label_mismatch(posts: DataFrame) -> DataFrame:
     """Posts whose stored label or score disagrees with the prediction kept in ``raw_data``."""
-    v = F.try_parse_json(F.col("raw_data"))
+    v = F.col("v")
     # Extract the raw fields once; the argmax below then reads plain columns.
-    extracted = posts.select(
+    extracted = J.with_parsed(posts, F.try_parse_json(F.col("raw_data"))).select(
         "post_id",
         "emotion_label",
         "emotion_score",
@@ -212,9 +212,9 @@ def confidence_histogram(posts: DataFrame) -> DataFrame:
 
 def raw_score_means_by_community(posts: DataFrame) -> DataFrame:
     """Mean of each stored raw score per community, over posts carrying all six."""
-    v = F.try_parse_json(F.col("raw_data"))
+    v = F.col("v")
     scores = [J.get_double(v, f"$.emotion_prediction.raw_scores.{e}").alias(e) for e in EMOTIONS]
-    flat = posts.select("subreddit", *scores)
+    flat = J.with_parsed(posts, F.try_parse_json(F.col("raw_data"))).select("subreddit", *scores)
     complete = F.lit(True)
     for e in EMOTIONS:
         complete = complete & F.col(e).isNotNull()

@@ -37,7 +37,7 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     and ``stripped`` (the line without surrounding whitespace).
     """
     stripped = strip_ws_col(F.col("line"))
-    parsed = lines.select("*", stripped.alias("stripped"), F.try_parse_json(stripped).alias("_v"))
+    parsed = J.with_parsed(lines.select("*", stripped.alias("stripped")), F.try_parse_json(F.col("stripped")), "_v")
     v = F.col("_v")
     eng_t = J.json_type(v, "$.engagement")
     eng_obj = eng_t == "object"
@@ -104,19 +104,29 @@ def backfill_lines(lines: DataFrame) -> DataFrame:
 
 
 def scored_updates(lines: DataFrame) -> DataFrame:
-    """Post rows from lines that already carry a label and a numeric score; others skipped."""
+    """Post rows from lines that already carry a label and a numeric score; other lines give nulls.
+
+    Skipped lines are not filtered out here: a filter on these derived flags
+    would be pushed below the projection that parses the line and re-parse it
+    for every reference.  Their ``post_id`` and ordering columns are null, so
+    :func:`upsert` ignores them after its aggregation.
+    """
     judged = line_outcomes(lines)
     keep = ~F.col("early_error") & ~F.col("late_error") & F.col("usable")
-    return judged.filter(keep).select(
-        *lines.columns,
-        F.col("id").alias("post_id"),
-        "text",
-        "subreddit",
-        F.col("label").alias("emotion_label"),
-        F.col("score").alias("emotion_score"),
-        "engagement_score",
-        "num_comments",
-        F.col("stripped").alias("raw_data"),
+
+    def k(c):
+        return F.when(keep, c)
+
+    return judged.select(
+        *[k(F.col(c)).alias(c) for c in lines.columns if c != "line"],
+        k(F.col("id")).alias("post_id"),
+        k(F.col("text")).alias("text"),
+        k(F.col("subreddit")).alias("subreddit"),
+        k(F.col("label")).alias("emotion_label"),
+        k(F.col("score")).alias("emotion_score"),
+        k(F.col("engagement_score")).alias("engagement_score"),
+        k(F.col("num_comments")).alias("num_comments"),
+        k(F.col("stripped")).alias("raw_data"),
     )
 
 
@@ -143,15 +153,21 @@ def upsert(posts: DataFrame, updates: DataFrame, order: list[str] = ["path", "li
     ]
     new_created = F.col("u._u.created_at") if "created_at" in carried else F.current_timestamp()
     created = F.coalesce(F.col("p.created_at"), new_created).alias("created_at")
-    return joined.select("post_id", *cols, created).select(*POST_COLUMNS)
+    # Update rows without an id form a null-keyed group that matches nothing; it is
+    # dropped after the join, where the filter cannot sink into the line parsing.
+    return joined.filter(F.col("post_id").isNotNull()).select("post_id", *cols, created).select(*POST_COLUMNS)
 
 
 def last_lake_text(parsed: DataFrame) -> DataFrame:
-    """Per non-empty string id of non-corrupt lines: the text of its last line by (path, line_no)."""
-    ok = parsed.filter(~F.col("corrupt") & F.col("id").isNotNull() & (F.col("id") != ""))
-    return ok.groupBy("id").agg(
-        F.max_by(F.struct("text"), F.struct("path", "line_no")).getField("text").alias("lake_text")
-    )
+    """Per non-empty string id of non-corrupt lines: the text of its last line by (path, line_no).
+
+    Other lines fall into a null-id group (their ordering is null, so it stays
+    empty); callers drop it after a join rather than filtering here, where the
+    filter would sink into the line parsing.
+    """
+    ok = ~F.col("corrupt") & F.col("id").isNotNull() & (F.col("id") != "")
+    keyed = parsed.select(F.when(ok, F.col("id")).alias("id"), "text", F.when(ok, F.struct("path", "line_no")).alias("_order"))
+    return keyed.groupBy("id").agg(F.max_by(F.struct("text"), "_order").getField("text").alias("lake_text"))
 
 
 def reconcile(lake: DataFrame, posts: DataFrame) -> DataFrame:
@@ -163,5 +179,4 @@ def reconcile(lake: DataFrame, posts: DataFrame) -> DataFrame:
         .when(F.col("_in_lake").isNull(), "table_only")
         .when(~F.col("lake_text").eqNullSafe(F.col("table_text")), "text_differs")
     )
-    return both.select("id", side.alias("side")).filter(F.col("side").isNotNull())
-
+    return both.filter(F.col("id").isNotNull()).select("id", side.alias("side")).filter(F.col("side").isNotNull())

@@ -85,8 +85,7 @@ def parse_event_lines(lines: DataFrame, keep_variant: bool = False) -> DataFrame
     With ``keep_variant`` the parsed object stays available as column ``v``
     for validation and re-serialisation downstream.
     """
-    v = J.parse_variant(F.col("line"))
-    base = lines.select("*", v.alias("v")).withColumn("corrupt", ~J.is_object(F.col("v")))
+    base = J.with_parsed(lines, J.parse_variant(F.col("line"))).withColumn("corrupt", ~J.is_object(F.col("v")))
     vv = F.col("v")
 
     def ok(c: Column) -> Column:
@@ -281,8 +280,9 @@ def to_post_rows(events: DataFrame, created_at: Column | None = None) -> DataFra
 
 def from_post_rows(posts: DataFrame) -> DataFrame:
     """Rebuild events from ``raw_data``; the table's label and score override the stored ones."""
-    v = F.try_parse_json(F.col("raw_data"))
-    return posts.select(
+    parsed = J.with_parsed(posts, F.try_parse_json(F.col("raw_data")))
+    v = F.col("v")
+    return parsed.select(
         "post_id",
         "created_at",
         J.get_string(v, "$.id").alias("id"),

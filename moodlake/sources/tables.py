@@ -21,15 +21,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def arrivals(df: DataFrame, key: str = "seq") -> DataFrame:
-    """One row per arrival: replays after a restart repeat a row with the same ``seq``.
-
-    Implemented as a hash aggregate on the key, so map-side partial aggregation
-    removes most replays before the shuffle.
+def arrivals(df: DataFrame) -> DataFrame:
+    """One row per arrival: replays after a restart repeat an arrival's row exactly.
+
+    Rows sharing a ``seq`` are identical copies, so a distinct over the whole
+    row keeps one per ``seq``.  It plans as a hash aggregate with partial
+    aggregation on every map task (no sort), which ``dropDuplicates(["seq"])``
+    would not: keeping the first of each string column forces a sort-based
+    aggregate.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def lines_once(df: DataFrame) -> DataFrame:
-    """One row per (path, line_no); copies of a line record are collapsed."""
-    return df.dropDuplicates(["path", "line_no"])
+    """One row per (path, line_no): copies of a line record are identical and collapse."""
+    return df.distinct()
