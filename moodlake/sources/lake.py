@@ -46,26 +46,38 @@ def lines_of_day(lines: DataFrame, day: str) -> DataFrame:
     )
 
 
-def read_lake_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every line of every file under ``root`` as ``(path, line_no, line)``.
-
-    Line numbers are 1-based per file.  Order within a file comes from the split
-    offset and the scan order; numbering needs one window per file, bounded by
-    the size of a day's (or hour's) file.
+def number_file_lines(raw: DataFrame) -> DataFrame:
+    """Number lines 1.. per file from the scan position, without a window over a whole file.
+
+    ``raw`` has ``path``, ``_block`` (the split's start offset in its file) and
+    ``_pos`` (``monotonically_increasing_id`` taken at the scan, consecutive
+    within a split).  A split's first position and line count are aggregated
+    (one row per split), prefix sums over each file's splits give the split's
+    first line number, and every line adds its offset within the split.  A
+    huge file is thus numbered by as many tasks as it has splits.
     """
-    raw = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("lineSep", "\n")
-        .text(root)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_pos"),
-            F.col("value").alias("line"),
-        )
+    splits = raw.groupBy("path", "_block").agg(F.min("_pos").alias("_start"), F.count("*").alias("_n"))
+    w = Window.partitionBy("path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("path", "_block", "_start", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"))
+    numbered = raw.join(offsets, ["path", "_block"])
+    line_no = (F.col("_before") + F.col("_pos") - F.col("_start") + 1).cast("long")
+    return numbered.select("path", line_no.alias("line_no"), "line")
+
+
+def scan_positions(lines: DataFrame) -> DataFrame:
+    """``path``, ``_block``, ``_pos`` and ``line`` of a text scan (batch or stream)."""
+    return lines.select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
     )
-    w = Window.partitionBy("path").orderBy("_block", "_pos")
-    return raw.select("path", F.row_number().over(w).cast("long").alias("line_no"), "line")
+
+
+def read_lake_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every file under ``root`` as ``(path, line_no, line)``; line numbers are 1-based per file."""
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    return number_file_lines(scan_positions(raw))
 
 
 def read_partition(spark: SparkSession, root: str, day: str, hour: int | None = None) -> DataFrame:

@@ -34,7 +34,7 @@ from moodlake.operators.backfill import upsert
 from moodlake.operators.history import community_col, non_empty_id
 from moodlake.plans import ingest as P
 from moodlake.schemas import POST_COLUMNS
-from moodlake.sources.lake import JSON_WRITE_OPTIONS, event_columns, with_folders
+from moodlake.sources.lake import JSON_WRITE_OPTIONS, event_columns, number_file_lines, with_folders
 from moodlake.sources.tables import arrivals
 from moodlake.sources.topic import TopicConfig, deliver
 
@@ -291,7 +291,7 @@ def late_posts(spark: SparkSession, paths: StreamPaths, late_after: float = 8640
 
 
 def lake_file_stream(spark: SparkSession, lake_root: str, max_files: int | None = None) -> DataFrame:
-    """New lake files as they land, one row per line with its file path."""
+    """New lake files as they land, one row per line with its file path and scan position."""
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -305,15 +305,16 @@ def lake_file_stream(spark: SparkSession, lake_root: str, max_files: int | None
 def number_lines(batch: DataFrame, relative_to: str | None = None) -> DataFrame:
     """``(path, line_no, line)`` of a micro-batch; whole files arrive in one batch.
 
-    With ``relative_to`` the path is given relative to that folder.
+    The batch is materialised first so that the scan positions the numbering
+    relies on are taken once.  With ``relative_to`` the path is given
+    relative to that folder.
     """
-    ordered = batch.select("*", F.monotonically_increasing_id().alias("_pos"))
-    w = Window.partitionBy("path").orderBy("_block", "_pos")
-    path = F.col("path")
+    positioned = batch.select("*", F.monotonically_increasing_id().alias("_pos")).checkpoint()
+    numbered = number_file_lines(positioned)
     if relative_to:
         root = relative_to.strip("/")
-        path = F.regexp_extract(path, _regex_quote(root) + "/(.*)$", 1)
-    return ordered.select(path.alias("path"), F.row_number().over(w).cast("long").alias("line_no"), "line")
+        numbered = numbered.withColumn("path", F.regexp_extract("path", _regex_quote(root) + "/(.*)$", 1))
+    return numbered
 
 
 def _regex_quote(text: str) -> str:

@@ -73,3 +73,28 @@ def test_split_and_flatten(spark):
     assert (flat[9].ok, flat[9].reason) == (False, "text")
     assert (flat[10].ok, flat[10].reason) == (False, "label")
     assert flat[8].ok and flat[8].num_comments == 0 and flat[8].engagement_score == -1
+
+
+def test_lake_reader_numbers_lines_across_splits(spark, tmp_path):
+    from moodlake.sources.lake import read_lake_lines, read_partition
+
+    # Made-up lake files: one daily, one hourly, one large enough to be split.
+    day = tmp_path / "c1" / "2024" / "03" / "10"
+    hour = tmp_path / "c2" / "2024" / "03" / "10" / "07"
+    day.mkdir(parents=True)
+    hour.mkdir(parents=True)
+    big = [json.dumps({"id": str(i), "text": "x" * 50}) for i in range(40000)]
+    (day / "events.jsonl").write_text("\n".join(big) + "\n", encoding="utf-8")
+    (hour / "events.jsonl").write_text("a\n\nb\r\n", encoding="utf-8")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+    try:
+        rows = read_lake_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.path.rsplit("/c", 1)[1], {})[r.line_no] = r.line
+    big_file = by_file["1/2024/03/10/events.jsonl"]
+    assert len(big_file) == 40000 and all(big_file[i + 1] == big[i] for i in range(40000))
+    assert by_file["2/2024/03/10/07/events.jsonl"] == {1: "a", 2: "", 3: "b\r"}
+    assert read_partition(spark, str(tmp_path), "2024-03-10", hour=7).count() == 3
