@@ -295,3 +295,12 @@ def from_post_rows(posts: DataFrame) -> DataFrame:
         "emotion_score",
         *[J.get_double(v, f"$.emotion_prediction.raw_scores.{e}").alias(e) for e in EMOTIONS],
     )
+
+
+def read_events(lines: DataFrame) -> DataFrame:
+    """Typed events of the non-corrupt lines; blank and malformed lines are left out.
+
+    Count what was left out with ``parse_event_lines(lines).filter("corrupt")``.
+    """
+    parsed = parse_event_lines(lines, keep_variant=True).filter(~F.col("corrupt"))
+    return parsed.select("path", "line_no", parsed_event(F.col("v")).alias("event")).select("path", "line_no", "event.*")

@@ -129,3 +129,10 @@ def read_written_events(spark: SparkSession, root: str, schema) -> DataFrame:
         .option("basePath", root)
         .json(root)
     )
+
+
+def read_events(spark: SparkSession, root: str) -> DataFrame:
+    """Typed events of every JSONL file under ``root``; bad or blank lines are skipped, never fatal."""
+    from moodlake.operators.events import read_events as typed
+
+    return typed(read_lake_lines(spark, root))

@@ -98,3 +98,11 @@ def test_lake_reader_numbers_lines_across_splits(spark, tmp_path):
     assert len(big_file) == 40000 and all(big_file[i + 1] == big[i] for i in range(40000))
     assert by_file["2/2024/03/10/07/events.jsonl"] == {1: "a", 2: "", 3: "b\r"}
     assert read_partition(spark, str(tmp_path), "2024-03-10", hour=7).count() == 3
+
+
+def test_read_events_skips_bad_lines(spark):
+    events = E.read_events(lines_df(spark))
+    assert events.count() == len(LINES) - 4
+    (first,) = events.filter("line_no = 1").collect()
+    assert first.meta.subreddit == "Cats" and first.engagement.num_comments == 1
+    assert first.emotion_prediction.label == "joy" and first.emotion_prediction.raw_scores is None
