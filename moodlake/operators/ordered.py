@@ -108,9 +108,13 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         small = small.unionByName(m2.select("u", F.col("m").alias("v"))).filter(F.col("u") != F.col("v"))
         nxt = small.unionByName(small.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
         nxt = nxt.checkpoint(eager=True)
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
+        # Converged when the edge set no longer changes: one full outer join on (u, v).
+        flagged_new = nxt.withColumn("_new", F.lit(True))
+        flagged_old = e.withColumn("_old", F.lit(True))
+        diff = flagged_new.join(flagged_old, ["u", "v"], "full_outer").filter(F.col("_new").isNull() | F.col("_old").isNull())
+        changed = not diff.isEmpty()
         e = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
