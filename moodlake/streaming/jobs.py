@@ -81,8 +81,51 @@ class StreamPaths:
         return f"{self.root}/{name}"
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def batch_base(spark: SparkSession, paths: StreamPaths) -> int:
+    """The number added to micro-batch ids so batch partitions never collide.
+
+    Micro-batch ids restart at 0 with a new checkpoint folder.  When a query
+    starts without a checkpoint, numbering continues after the largest batch
+    already written under its folder; the base is stored beside the checkpoint
+    and reused on every restart.
+    """
+    base_file = paths.table("_batch_base")
+    if _exists(spark, paths.checkpoint) and _exists(spark, base_file):
+        return int(spark.read.parquet(base_file).first()["base"])
+    top = -1
+    root, fs = _hadoop_path(spark, paths.root)
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not status.isDirectory() or name.startswith("_"):
+                continue
+            written = spark.read.parquet(status.getPath().toString()) if name != "lake" else None
+            if written is not None and BATCH in written.columns:
+                found = written.agg(F.max(BATCH)).first()[0]
+                top = max(top, -1 if found is None else int(found))
+    base = top + 1
+    spark.createDataFrame([(base,)], "base bigint").write.mode("overwrite").parquet(base_file)
+    return base
+
+
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], paths: StreamPaths, available_now: bool) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", paths.checkpoint)
+    base = batch_base(stream.sparkSession, paths)
+
+    def numbered(batch: DataFrame, micro_batch_id: int) -> None:
+        handler(batch, base + micro_batch_id)
+
+    writer = stream.writeStream.foreachBatch(numbered).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
