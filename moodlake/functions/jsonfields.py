@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlake.functions.once import with_columns_once
 from moodlake.functions.text import strip_ws_col
 
 
@@ -74,10 +75,8 @@ def has_key(v: Column, path: str) -> Column:
 def with_parsed(df: DataFrame, source: Column, name: str = "v") -> DataFrame:
     """Add ``name``: the VARIANT of ``source``, parsed exactly once per row.
 
-    Spark pushes filters below the projection that defines a column and
-    inlines its expression into every reference, so a filter on several
-    fields of a parsed line would parse the line once per field.  The parse is
-    therefore produced by a one-element ``inline``: filters on anything derived
-    from it stay above it and read the parsed value.
+    Without this, a filter on several fields of a parsed line would be pushed
+    below the parse and parse the line once per field (see
+    :mod:`moodlake.functions.once`).
     """
-    return df.select("*", F.inline(F.array(F.struct(source.alias(name)))))
+    return with_columns_once(df, {name: source})

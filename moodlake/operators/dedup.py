@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodlake.functions.once import with_columns_once
 from moodlake.functions.text import content_hash_col
 
 
@@ -38,7 +39,7 @@ def id_key(id_col: Column) -> Column:
 
 def with_keys(df: DataFrame, id_col: str = "id", text_col: str = "text") -> DataFrame:
     """Add ``id_key`` and ``hash`` (content fingerprint of the cleaned text)."""
-    return df.withColumn("id_key", id_key(F.col(id_col))).withColumn("hash", content_hash_col(F.col(text_col)))
+    return with_columns_once(df, {"id_key": id_key(F.col(id_col)), "hash": content_hash_col(F.col(text_col))})
 
 
 # --------------------------------------------------------------------------- single-key dedup

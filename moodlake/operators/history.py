@@ -153,17 +153,28 @@ def edit_history(arrivals: DataFrame) -> DataFrame:
 
 
 def repost_groups(keyed: DataFrame) -> DataFrame:
-    """Hashes carried by at least two ids: ids, communities, and the first id and time."""
-    return (
-        keyed.filter(F.col("hash").isNotNull() & non_empty_id())
+    """Hashes carried by at least two ids: ids, communities, and the first id and time.
+
+    Distinct counts are taken as distinct pairs then plain counts, and the
+    first row as the smallest ``seq`` joined back by ``seq``: every step is a
+    hash aggregate or an equi-join, with no row expansion for several
+    distinct aggregates and no sort-based aggregation of string structs.
+    """
+    rows = keyed.filter(F.col("hash").isNotNull() & non_empty_id())
+    per_id = rows.groupBy("hash", "id").agg(F.min("seq").alias("_s"))
+    per_hash = per_id.groupBy("hash").agg(F.count("*").alias("ids"), F.min("_s").alias("_first_seq")).filter(F.col("ids") >= 2)
+    communities = (
+        rows.select("hash", community_col().alias("_c"))
+        .filter(F.col("_c").isNotNull())
+        .distinct()
         .groupBy("hash")
-        .agg(
-            F.count_distinct("id").alias("ids"),
-            F.count_distinct(community_col()).alias("communities"),
-            F.min_by(F.struct("id", "ingest_ts"), "seq").alias("_first"),
-        )
-        .filter(F.col("ids") >= 2)
-        .select("hash", "ids", "communities", F.col("_first.id").alias("first_id"), F.col("_first.ingest_ts").alias("first_seen"))
+        .agg(F.count("*").alias("communities"))
+    )
+    firsts = rows.select(F.col("seq").alias("_first_seq"), F.col("id").alias("first_id"), F.col("ingest_ts").alias("first_seen"))
+    return (
+        per_hash.join(communities, "hash", "left")
+        .join(firsts, "_first_seq")
+        .select("hash", "ids", F.coalesce("communities", F.lit(0).cast("long")).alias("communities"), "first_id", "first_seen")
     )
 
 
