@@ -87,6 +87,16 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
     return exact_duplicates(docs, read_index(spark, path))
 
 
+def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The kept row of every distinct text, with all its columns; of repeated rows one stays."""
+    path = work_dir(docs.sparkSession, "text-index")
+    build_index(docs, path, key=key, text=text)
+    kept = read_index(docs.sparkSession, path).select(F.col("hash").alias("_kept_hash"), F.col("keep_id").alias("_keep_id"))
+    hashed = docs.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    rows = hashed.join(kept, (F.col("_hash") == F.col("_kept_hash")) & F.col(key).eqNullSafe(F.col("_keep_id")), "left_semi")
+    return rows.dropDuplicates(["_hash", key]).drop("_hash")
+
+
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find every document's exact copies and keep one of each text."""
     return find_duplicates(documents(spark, sf_dir))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlake.llm.blocks import documents, fold, text_blocks, utf8
@@ -115,6 +115,24 @@ def fit_centroids(labelled: DataFrame, centroids: int = CENTROIDS, sample: int =
     return Centroids(languages, np.array(language), weight, np.concatenate(centre).T.copy(), np.array(reach))
 
 
+def classify(texts: pa.Array, lettered: np.ndarray, m: Centroids) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Language, cosine and rejection of each text."""
+    if not m.languages:
+        return np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.ones(len(texts), bool)
+    data, at = utf8(texts)
+    cosine = np.concatenate(
+        [vectors(data[at[i] : at[min(i + 256, len(at) - 1)]], at[i : i + 257] - at[i], m.weight) @ m.centroid for i in range(0, len(at) - 1, 256)]
+    )
+    best = cosine.argmax(1)
+    score = np.where(lettered, np.clip(cosine[np.arange(len(best)), best], 0, 1), 0).astype(np.float64)
+    name = np.where(lettered, np.array(m.languages, object)[m.language[best]], UNDETERMINED)
+    return name, score, ~lettered | (score < m.reach[best])
+
+
+def has_letter(text: str) -> Column:
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(docs: DataFrame, model: Centroids, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score, rejected`` for every row, from its whole text.
 
@@ -124,38 +142,35 @@ def predict_language(docs: DataFrame, model: Centroids, key: str = "doc_id", tex
     Repeated rows and null ids each keep their own row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))  # languages x centroids x bins
-    slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn(
-        "lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    )
+    slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"), has_letter(text).alias("lettered"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = Centroids(**shared.value)
         for block in text_blocks(batches, limit=1 << 20):
             lettered = block.column("lettered").to_numpy(zero_copy_only=False).astype(bool)
-            if m.languages:
-                data, at = utf8(block.column("text"))
-                cosine = np.concatenate(
-                    [vectors(data[at[i] : at[min(i + 256, len(at) - 1)]], at[i : i + 257] - at[i], m.weight) @ m.centroid for i in range(0, len(at) - 1, 256)]
-                )
-                best = cosine.argmax(1)
-                score = np.where(lettered, np.clip(cosine[np.arange(len(best)), best], 0, 1), 0)
-                name = np.where(lettered, np.array(m.languages, object)[m.language[best]], UNDETERMINED)
-                rejected = ~lettered | (score < m.reach[best])
-            else:
-                score, name, rejected = np.zeros(len(lettered)), np.full(len(lettered), UNDETERMINED, object), np.ones(len(lettered), bool)
+            name, score, rejected = classify(block.column("text"), lettered, Centroids(**shared.value))
             yield pa.RecordBatch.from_pydict(
-                {
-                    "doc_id": block.column("doc_id"),
-                    "lang_pred": pa.array(name, pa.string()),
-                    "score": score.astype(np.float64),
-                    "rejected": rejected,
-                }
+                {"doc_id": block.column("doc_id"), "lang_pred": pa.array(name, pa.string()), "score": score, "rejected": rejected}
             )
 
     kind = slim.schema["doc_id"].dataType.simpleString()
     return slim.mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, rejected boolean")
 
 
+def keep_identified(docs: DataFrame, model: Centroids, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text is not rejected, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
+    places = docs.select("*", has_letter(text).alias("_lettered"))
+    at, last = docs.columns.index(text), len(docs.columns)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, at, limit=1 << 20):
+            lettered = block.column(last).to_numpy(zero_copy_only=False).astype(bool)
+            rejected = classify(block.column(at), lettered, Centroids(**shared.value))[2]
+            yield block.filter(pa.array(~rejected)).select(range(last))
+
+    return places.mapInArrow(keep, docs.schema)
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name every document's language; a quarter of the labels is held out of the fit."""
     docs = documents(spark, sf_dir)

@@ -140,6 +140,12 @@ def mix_sources(
     return join_leaves(rows, cuts, list(levels)).select("item", *levels, "tokens", (F.col("epochs") + extra).alias("copies"))
 
 
+def repeat_rows(mixed: DataFrame) -> DataFrame:
+    """The mixture itself: each row of the mixed table as often as it is taken."""
+    taken = mixed.filter("copies > 0").select("item", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
+    return taken.select("item.*")
+
+
 def document_levels() -> dict[str, Column]:
     return {"domain": form(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
 
