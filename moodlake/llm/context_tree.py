@@ -25,10 +25,10 @@ from moodlake.llm.blocks import LOWER, documents, fold, text_blocks, utf8, word_
 DEPTH = 5
 #: A context opens with at least this share of the training bytes, so each depth has at most 8192.
 OPEN_SHARE = 2.0**-13
-#: Words with at least this share of the training words, at most 131072, are looked up in memory, the others by a join.
-FREQUENT_SHARE = 2.0**-17
+#: Words with at least this share of the training words, at most 524288, are looked up in memory, the others by a join.
+FREQUENT_SHARE = 2.0**-19
 SMOOTHING = 0.1
-END = b""  # the token after the last word of a text
+END = 0  # stands for the hash of the token after the last word of a text
 
 
 def padded(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +57,7 @@ def context_counts(docs: DataFrame) -> DataFrame:
     """``code, n``: how often each run of ``DEPTH`` bytes and the byte after it occurs; the last byte is lowest in ``code``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=16 << 20):
+        for block in text_blocks(batches):
             x, moved = padded(*utf8(block.column("text")))
             here = predicted(moved, len(x))
             code = np.zeros(len(x), np.int64)
@@ -70,22 +70,17 @@ def context_counts(docs: DataFrame) -> DataFrame:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` over lower-cased words and one end per text."""
+    """``word, n`` over the 64-bit hashes of lower-cased words, and one end per text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, limit=16 << 20):
+        for block in text_blocks(batches):
             data, at = utf8(block.column("text"))
-            data = LOWER[data]
             start, end, _ = word_spans(data, at)
-            which, keys = pd.factorize(word_hashes(data, start, end))
-            first = np.zeros(len(keys), np.int64)
-            first[which[::-1]] = np.arange(len(which))[::-1]
-            raw = data.tobytes()
-            words = [raw[a:b] for a, b in zip(start[first], end[first])]
-            n = np.bincount(which, minlength=len(keys)).tolist()
-            yield pa.RecordBatch.from_pydict({"word": pa.array([*words, END], pa.binary()), "n": [*n, len(at) - 1]})
+            which, words = pd.factorize(word_hashes(LOWER[data], start, end).view(np.int64))
+            n = np.bincount(which, minlength=len(words))
+            yield pa.RecordBatch.from_pydict({"word": np.append(words, END), "n": np.append(n, len(at) - 1)})
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -200,15 +195,11 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     training = training.select(F.col(text).cast("string").alias("text"))
     words = word_counts(training).checkpoint()
     n_all, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    frequent = words.filter((F.col("n") >= max(1.0, n_all * FREQUENT_SHARE)) | (F.length("word") == 0)).toPandas()  # at most 1 / FREQUENT_SHARE
-    word_bytes = [bytes(w) for w in frequent["word"]]
-    ends = np.cumsum([0, *map(len, word_bytes)])
-    hashes = word_hashes(np.frombuffer(b"".join(word_bytes), np.uint8), ends[:-1], ends[1:])
-    order = np.argsort(hashes)
-    count = frequent["n"].to_numpy(np.int64)
-    end_count = int(count[[not w for w in word_bytes]].sum())
+    common = F.col("n") >= max(1.0, n_all * FREQUENT_SHARE)
+    frequent = words.filter(common).orderBy("word").toPandas()  # at most 1 / FREQUENT_SHARE rows
+    end_count = words.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     child, log_p = fit_tree(training)
-    shared = spark.sparkContext.broadcast((hashes[order], np.log10(count[order] + SMOOTHING), child, log_p))
+    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + SMOOTHING), child, log_p))
 
     slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn("item", F.monotonically_increasing_id())
     kind = slim.schema["doc_id"].dataType.simpleString()
@@ -227,18 +218,18 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             upto = np.concatenate([[0], np.cumsum(size)])
             whole = np.diff(run[upto])
 
-            data = LOWER[data]
             start, end, first = word_spans(data, at)
-            found = word_hashes(data, start, end)
+            which, found = pd.factorize(word_hashes(LOWER[data], start, end).view(np.int64))
             slot = np.minimum(np.searchsorted(known, found), max(len(known) - 1, 0))
-            common = known[slot] == found if len(known) else np.zeros(len(found), bool)
+            common = (known[slot] == found if len(known) else np.zeros(len(found), bool))[which]
+            slot = slot[which]
             sums = np.concatenate([[0], np.cumsum(np.where(common, logs[slot] if len(known) else 0.0, 0.0))])
             hits = np.concatenate([[0], np.cumsum(common)])
             item = block.column("item").to_numpy(zero_copy_only=False)
             rows = {
                 "item": item,
                 "doc_id": block.column("doc_id"),
-                "word": pa.nulls(len(item), pa.binary()),
+                "word": pa.nulls(len(item), pa.int64()),
                 "n": np.diff(first),
                 "known": np.diff(hits[first]),
                 "logs": np.diff(sums[first]),
@@ -248,12 +239,12 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
             yield pa.RecordBatch.from_pydict(rows)
             rare = np.flatnonzero(~common)
             if len(rare):
-                raw, owner = data.tobytes(), np.searchsorted(first, rare, "right") - 1
+                owner = np.searchsorted(first, rare, "right") - 1
                 zeros = np.zeros(len(rare), np.int64)
                 rows = {
                     "item": item[owner],
                     "doc_id": pa.nulls(len(rare), block.schema.field("doc_id").type),
-                    "word": pa.array([raw[a:b] for a, b in zip(start[rare], end[rare])], pa.binary()),
+                    "word": found[which[rare]],
                     "n": zeros,
                     "known": zeros,
                     "logs": zeros.astype(float),
@@ -262,10 +253,10 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                 }
                 yield pa.RecordBatch.from_pydict(rows)
 
-    scored = slim.mapInArrow(score, f"item long, doc_id {kind}, word binary, n long, known long, logs double, score double, bytes long")
-    own_key = F.coalesce("word", F.concat(F.lit(" ").cast("binary"), F.col("item").cast("string").cast("binary")))  # no word has a space
-    rare_counts = words.filter(F.col("n") < max(1.0, n_all * FREQUENT_SHARE)).select(F.col("word").alias("own_key"), F.col("n").alias("c"))
-    joined = scored.withColumn("own_key", own_key).join(rare_counts, "own_key", "left")
+    scored = slim.mapInArrow(score, f"item long, doc_id {kind}, word long, n long, known long, logs double, score double, bytes long")
+    rare_counts = words.filter(~common).select(F.col("word").alias("join_key"), F.col("n").alias("c"))
+    spread = F.coalesce("word", F.xxhash64("item"))  # rows of whole texts look nothing up, and must not meet in one task
+    joined = scored.withColumn("join_key", spread).join(rare_counts, "join_key", "left")
     rare = F.col("word").isNotNull()
     total = joined.groupBy("item").agg(
         F.max("doc_id").alias("doc_id"),
