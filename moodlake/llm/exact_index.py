@@ -61,7 +61,8 @@ def build_index(docs: DataFrame, path: str, capacity: int = CAPACITY, max_depth:
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """All entries; ``chain`` numbers the different texts that share one hash, from 0."""
-    entries = spark.read.parquet(f"{path}/buckets")
+    kinds = spark.read.parquet(f"{path}/entries").schema.add("depth", "integer").add("bucket", "long")
+    entries = spark.read.schema(kinds).parquet(f"{path}/buckets")
     return entries.withColumn("chain", F.row_number().over(Window.partitionBy("hash").orderBy("text_sha256")) - 1)
 
 

@@ -108,13 +108,13 @@ def rule_votes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     return slim.mapInArrow(measure, f"doc_id {kind}, " + ", ".join(f"{c} long" for c in COUNTS) + ", votes array<int>")
 
 
-def label_model(votes: np.ndarray, n: np.ndarray, good_share: float = 0.85, accuracy: float = 0.8, rounds: int = 200) -> np.ndarray:
+def label_model(votes: np.ndarray, n: np.ndarray, good_share: float = 0.7, accuracy: float = 0.8, rounds: int = 200) -> np.ndarray:
     """Posterior probability of good text per vote pattern; ``n`` documents show each.
 
     A rule that votes is right with its own probability, whatever the class;
     one that abstains says nothing.  Expectation-maximisation starts with all
     rules equally accurate and keeps every accuracy above one half, which
-    settles which class is called good.  A rule that votes bad alone, against
+    settles which class is called good; ``good_share`` is the prior of good text.  A rule that votes bad alone, against
     what the others say, loses its weight; rules that agree gain it.
     """
     right = np.full(votes.shape[1], accuracy)
@@ -127,7 +127,6 @@ def label_model(votes: np.ndarray, n: np.ndarray, good_share: float = 0.85, accu
         posterior = now
         agreed = n @ np.where(votes > 0, posterior[:, None], np.where(votes < 0, 1 - posterior[:, None], 0))
         right = np.clip((agreed + accuracy) / (n @ (votes != 0) + 1), 0.55, 0.99)
-        good_share = np.clip((n @ posterior + 0.85) / (n.sum() + 1), 0.5, 0.99)
     return posterior
 
 
