@@ -15,9 +15,24 @@ from moodlake.functions.once import with_columns_once
 from moodlake.functions.text import strip_ws_col
 
 
+#: Follows the line in the array that is parsed in its place.
+_LINE_END = "end of line"
+
+
 def parse_variant(line: Column) -> Column:
-    """VARIANT of the stripped line; null when it is blank or not valid JSON."""
-    return F.try_parse_json(strip_ws_col(line))
+    """VARIANT of the stripped line; null unless it is exactly one valid JSON value.
+
+    The parser stops after the first value and ignores what follows, so the line
+    is parsed as an array's first element: trailing text then breaks the array,
+    and a second value takes the place of the end mark.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), strip_ws_col(line), F.lit(f',"{_LINE_END}"]')))
+
+    def only(v: Column) -> Column:
+        ended = F.try_variant_get(v, "$[1]", "string") == _LINE_END
+        return F.when(ended & F.variant_get(v, "$[2]", "variant").isNull(), F.variant_get(v, "$[0]", "variant"))
+
+    return F.transform(F.array(whole), only)[0]
 
 
 def is_object(v: Column) -> Column:
@@ -67,11 +82,6 @@ def get_double(v: Column, path: str) -> Column:
     return F.when(json_type(v, path).isin("integer", "number"), F.try_variant_get(v, path, "double"))
 
 
-def has_key(v: Column, path: str) -> Column:
-    """True when the key at ``path`` is present (a JSON null counts as present)."""
-    return json_type(v, path).isNotNull()
-
-
 def with_parsed(df: DataFrame, source: Column, name: str = "v") -> DataFrame:
     """Add ``name``: the VARIANT of ``source``, parsed exactly once per row.
 

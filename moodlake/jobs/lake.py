@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlake.functions.text import strip_ws_col
 from moodlake.operators import backfill as B
 from moodlake.operators import events as E
 from moodlake.operators.emotion import with_lexicon_prediction
 from moodlake.session import work_dir
 from moodlake.sources.lake import day_of_path, lines_of_day
-from moodlake.sources.tables import lines_once, read_table
+from moodlake.sources.tables import read_table
 
 #: Day a lake-day query reads when none is given.
 DEFAULT_DAY = "2024-03-10"
@@ -26,7 +27,7 @@ DEFAULT_DAY = "2024-03-10"
 
 def event_lines(spark: SparkSession, root: str) -> DataFrame:
     """The lake's lines, one row per (path, line_no)."""
-    return lines_once(read_table(spark, root, "event_lines"))
+    return read_table(spark, root, "event_lines")
 
 
 def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +85,7 @@ def validate_events_declared(spark: SparkSession, root: str) -> DataFrame:
 def _judged_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each line with ``corrupt`` and its sorted ``violations`` (null when corrupt)."""
     parsed = E.parse_event_lines(event_lines(spark, root), keep_variant=True)
-    keys = F.json_object_keys(F.col("line"))
+    keys = F.json_object_keys(strip_ws_col(F.col("line")))
     return parsed.select(
         "path",
         "line_no",

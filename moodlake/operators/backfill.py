@@ -37,7 +37,7 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     and ``stripped`` (the line without surrounding whitespace).
     """
     stripped = strip_ws_col(F.col("line"))
-    parsed = J.with_parsed(lines.select("*", stripped.alias("stripped")), F.try_parse_json(F.col("stripped")), "_v")
+    parsed = J.with_parsed(lines.select("*", stripped.alias("stripped")), J.parse_variant(F.col("line")), "_v")
     v = F.col("_v")
     eng_t = J.json_type(v, "$.engagement")
     eng_obj = eng_t == "object"
@@ -84,7 +84,7 @@ def backfill_lines(lines: DataFrame) -> DataFrame:
     ok = ~F.col("early_error") & ~F.col("late_error")
     new_pred = F.to_variant_object(F.col("_pred"))
     # The event as stored: unchanged unless it was scored here.
-    event = F.try_variant_get(F.try_parse_json(F.col("stripped")), "$", "map<string,variant>")
+    event = F.try_variant_get(J.parse_variant(F.col("line")), "$", "map<string,variant>")
     rebuilt = F.to_json(
         F.map_concat(F.map_filter(event, lambda k, _: k != "emotion_prediction"), F.create_map(F.lit("emotion_prediction"), new_pred))
     )

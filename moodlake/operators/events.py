@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions import jsonfields as J
-from moodlake.functions.text import CleanOptions, clean_text_col, post_text_col
+from moodlake.functions.text import CleanOptions, clean_text_col, post_text_col, strip_ws_col
 from moodlake.functions.time import is_rfc3339, iso_to_timestamp
 from moodlake.schemas import EMOTIONS, ENGAGEMENT, META, PREDICTION
 from moodlake.sources.lake import EVENT_TS_FORMAT
@@ -206,7 +206,7 @@ def violations_col(v: Column, keys: Column, profile: str = "collected") -> Colum
 def validate_events(lines: DataFrame, profile: str = "collected") -> DataFrame:
     """Per non-corrupt line: ``violations``, the sorted rule names it breaks (empty when valid)."""
     parsed = parse_event_lines(lines, keep_variant=True).filter(~F.col("corrupt"))
-    keys = F.json_object_keys(F.col("line"))
+    keys = F.json_object_keys(strip_ws_col(F.col("line")))
     return parsed.select(
         "path", "line_no", violations_col(F.col("v"), keys, profile).alias("violations")
     )
@@ -216,10 +216,9 @@ def validate_events(lines: DataFrame, profile: str = "collected") -> DataFrame:
 
 
 def scored_flag(v: Column) -> Column:
-    """True when the line's prediction is an object holding a non-null label."""
+    """True when the line's prediction is an object holding a non-null label of any type."""
     return F.coalesce(
-        (J.json_type(v, "$.emotion_prediction") == "object")
-        & J.get_string(v, "$.emotion_prediction.label").isNotNull(),
+        (J.json_type(v, "$.emotion_prediction") == "object") & (J.json_type(v, "$.emotion_prediction.label") != "null"),
         F.lit(False),
     )
 
@@ -262,22 +261,6 @@ def flatten_post_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def to_post_rows(events: DataFrame, created_at: Column | None = None) -> DataFrame:
-    """Flatten typed events (with ``emotion_prediction``) into the post table's row shape."""
-    pred = F.col("emotion_prediction")
-    return events.select(
-        F.col("id").alias("post_id"),
-        "text",
-        F.coalesce(F.col("meta.subreddit"), F.lit("unknown")).alias("subreddit"),
-        pred.getField("label").alias("emotion_label"),
-        pred.getField("score").alias("emotion_score"),
-        F.coalesce(F.col("engagement.score"), F.lit(0).cast("long")).alias("engagement_score"),
-        F.coalesce(F.col("engagement.num_comments"), F.lit(0).cast("long")).alias("num_comments"),
-        event_json(events).alias("raw_data"),
-        (created_at if created_at is not None else F.lit(None).cast("timestamp")).alias("created_at"),
-    )
-
-
 def from_post_rows(posts: DataFrame) -> DataFrame:
     """Rebuild events from ``raw_data``; the table's label and score override the stored ones."""
     parsed = J.with_parsed(posts, F.try_parse_json(F.col("raw_data")))
