@@ -28,10 +28,6 @@ from moodlake.functions.once import with_columns_once
 from moodlake.functions.text import content_hash_col
 
 
-class DedupRoundLimit(RuntimeError):
-    """Raised when the rounds do not settle within the allowed number."""
-
-
 def id_key(id_col: Column) -> Column:
     """The id as a dedup key: null and empty ids never match anything."""
     return F.when(id_col != F.lit(""), id_col)
@@ -150,15 +146,13 @@ def _checkpoint(df: DataFrame, enabled: bool) -> DataFrame:
 def dedup_verdicts(
     rows: DataFrame,
     seen: DataFrame | None = None,
-    max_rounds: int = 64,
     checkpoint: bool = True,
 ) -> DataFrame:
     """Verdicts of the greedy rule for ``rows(seq, id_key, hash)`` with ``seq`` unique.
 
     Returns ``seq, id_key, hash, kept, reason`` with reason ``id`` or
     ``content`` for duplicates (null when kept).  Keys recorded in ``seen``
-    count as kept before every row.  Raises :class:`DedupRoundLimit` rather than
-    return a partial answer.
+    count as kept before every row.
     """
     base = rows.select("seq", "id_key", "hash")
     keyed = base.filter(F.col("id_key").isNotNull() | F.col("hash").isNotNull())
@@ -183,9 +177,7 @@ def dedup_verdicts(
 
     live = pairs.filter(~F.col("in_id_ledger") & ~F.col("in_hash_ledger")).select("id_key", "hash", "first_seq")
     accepted_parts: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if live.isEmpty():
-            break
+    while not live.isEmpty():  # each round settles the earliest live pair at least
         min_id = live.filter(F.col("id_key").isNotNull()).groupBy("id_key").agg(F.min("first_seq").alias("_mid"))
         min_hash = live.filter(F.col("hash").isNotNull()).groupBy("hash").agg(F.min("first_seq").alias("_mh"))
         accepted = _checkpoint(
@@ -204,9 +196,6 @@ def dedup_verdicts(
             .join(accepted.select("hash").filter(F.col("hash").isNotNull()).distinct(), "hash", "left_anti"),
             checkpoint,
         )
-    else:
-        if not live.isEmpty():
-            raise DedupRoundLimit(f"dedup did not settle within {max_rounds} rounds")
 
     spark = rows.sparkSession
     if accepted_parts:

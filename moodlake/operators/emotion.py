@@ -35,8 +35,7 @@ class KeywordModel:
     """A small softmax model over cue-word counts, usable offline.
 
     Each class has a few cue words; its logit is ``gain`` times the number of
-    cue tokens in the text, and ``unknown`` has a fixed logit.  Texts longer than
-    ``max_tokens`` tokens are refused, like a model with a bounded context.
+    cue tokens in the text, and ``unknown`` has a fixed logit.
     """
 
     CUES = {
@@ -47,18 +46,15 @@ class KeywordModel:
         "fear": ("afraid", "scared", "fear", "worried", "nervous"),
     }
 
-    def __init__(self, gain: float = 1.5, unknown_logit: float = 0.5, max_tokens: int = 2048):
+    def __init__(self, gain: float = 1.5, unknown_logit: float = 0.5):
         self.gain = gain
         self.unknown_logit = unknown_logit
-        self.max_tokens = max_tokens
         self.index = {w: i for i, e in enumerate(EMOTIONS[:5]) for w in self.CUES[e]}
 
     def predict(self, texts: Sequence[str]) -> list[list[float]]:
         out = []
         for text in texts:
             tokens = "".join(ch if ch.isalnum() or ch == "_" else " " for ch in text).split()
-            if len(tokens) > self.max_tokens:
-                raise ValueError(f"text has {len(tokens)} tokens, more than {self.max_tokens}")
             counts = np.zeros(6)
             for tok in tokens:
                 i = self.index.get(tok)
@@ -175,15 +171,3 @@ def score_with_model(
         )
     )
     return scored.withColumn("emotion_prediction", pred).drop(*SCORE_COLS, "_p_error")
-
-
-def prediction_columns(df: DataFrame, pred_col: str = "emotion_prediction") -> DataFrame:
-    """Flatten a prediction struct into label, score, the six scores and error."""
-    p = F.col(pred_col)
-    return df.select(
-        *[c for c in df.columns if c != pred_col],
-        p.getField("label").alias("label"),
-        p.getField("score").alias("score"),
-        *[p.getField("raw_scores").getField(e).alias(e) for e in EMOTIONS],
-        p.getField("error").alias("error"),
-    )

@@ -8,8 +8,6 @@ together through small per-bucket summaries.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,10 +81,10 @@ def exact_quantile_disc(df: DataFrame, group: str, value: str, q: float, name: s
     )
 
 
-def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
-    ``edges`` has string columns ``src`` and ``dst``.  Alternating large-star
+    ``edges`` has columns ``src`` and ``dst`` of one type that orders.  Alternating large-star
     and small-star steps (Kiveris et al., "Connected Components in MapReduce and
     Beyond", SoCC 2014) converge in a logarithmic number of rounds; each round
     is a few aggregations and joins, and is checkpointed.  Returns
@@ -95,7 +93,7 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
     e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint(eager=True)
-    for _ in range(max_iter):
+    while True:
         # Large star: link every neighbour larger than u to the smallest of u's neighbourhood.
         m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
         large = e.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
@@ -116,11 +114,5 @@ def connected_components(edges: DataFrame, max_iter: int = 100) -> DataFrame:
         e = nxt
         if not changed:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge within {max_iter} rounds")
     labels = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     return labels.select(F.col("u").alias("node"), "component")
-
-
-def log2_rounds(n: int) -> int:
-    return max(1, math.ceil(math.log2(max(n, 2))))
