@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.functions.text import CleanOptions
-from moodlake.jobs.common import cleaned_arrivals, keyed_arrivals
+from moodlake.jobs.common import cleaned_arrivals, fetched, keyed_arrivals
 from moodlake.operators import dedup as D
 from moodlake.session import work_dir
 from moodlake.sources.ledger import append_batch, read_ledger
-from moodlake.sources.tables import read_table
+from moodlake.sources.tables import arrivals, read_table
 
 
 def clean_post_text(spark: SparkSession, root: str) -> DataFrame:
@@ -30,7 +30,7 @@ def content_hashes(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_by_id(spark: SparkSession, root: str) -> DataFrame:
     """First arrival of each submission id; keyless rows all kept."""
-    return D.dedup_by_id(cleaned_arrivals(spark, root).select("seq", "id"))
+    return D.dedup_by_id(arrivals(fetched(spark, root).select("seq", "id")))
 
 
 def dedup_by_content(spark: SparkSession, root: str) -> DataFrame:

@@ -13,8 +13,13 @@ from moodlake.operators.ordered import connected_components
 from moodlake.sources.tables import arrivals, read_table
 
 
-def _arrivals(spark: SparkSession, root: str) -> DataFrame:
-    return arrivals(read_table(spark, root, "fetched_posts"))
+#: What reports that need no post text read of each arrival.
+FACTS = ("seq", "ingest_ts", "id", "created_utc", "subreddit", "score", "num_comments")
+
+
+def _arrivals(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """One row per arrival with only ``columns`` read; copies are identical, so dropping the others first is safe."""
+    return arrivals(read_table(spark, root, "fetched_posts").select(*(columns or FACTS)))
 
 
 def _watchlist(spark: SparkSession, root: str) -> DataFrame:
@@ -29,7 +34,7 @@ def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
 def community_share_shift(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Share of newly seen posts per community in the last ``days`` days versus the ``days`` before."""
     first = H.first_arrivals(_arrivals(spark, root)).withColumn("day", utc_date(F.col("ingest_ts")))
-    end = first.agg(F.max("day")).first()[0]
+    end = read_table(spark, root, "fetched_posts").agg(utc_date(F.max("ingest_ts"))).first()[0]
     if end is None:
         return first.select(
             "community", *[F.lit(None).cast(t).alias(c) for c, t in
@@ -55,7 +60,7 @@ def community_share_shift(spark: SparkSession, root: str, days: int = 7) -> Data
 
 
 def _latest_posts(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
-    return H.latest_per_id(_arrivals(spark, root), cols)
+    return H.latest_per_id(_arrivals(spark, root, *dict.fromkeys((*FACTS, *cols))), cols)
 
 
 def newest_per_community(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.operators import ops as O
-from moodlake.sources.tables import arrivals, lines_once, read_table
+from moodlake.sources.tables import arrivals, read_table
 
 
 def _outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -13,7 +13,7 @@ def _outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _logs(spark: SparkSession, root: str) -> DataFrame:
-    return lines_once(read_table(spark, root, "collector_logs"))
+    return read_table(spark, root, "collector_logs")
 
 
 def run_metrics(spark: SparkSession, root: str) -> DataFrame:

@@ -274,10 +274,12 @@ def approx_lag_quantiles(lags: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def approx_distinct_posts_daily(arrivals: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per (day, community)."""
+def approx_distinct_posts_daily(arrivals: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Theta-sketch estimate of distinct ids per (day, community); exact below ``2 ** log_entries`` ids."""
     return arrivals.groupBy(utc_date(F.col("ingest_ts")).alias("day"), community_col().alias("community")).agg(
-        F.approx_count_distinct(F.when(non_empty_id(), F.col("id")), rsd).cast("double").alias("posts"),
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(F.when(non_empty_id(), F.col("id")), log_entries)), F.lit(0))
+        .cast("double")
+        .alias("posts"),
     )
 
 

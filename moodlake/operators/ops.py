@@ -146,15 +146,15 @@ def metric_lines(logs: DataFrame) -> DataFrame:
         "path",
         "line_no",
         path_segment(F.col("path"), 2).alias("host"),
-        F.to_timestamp(F.concat(g(1), F.lit(" +00:00")), "yyyy-MM-dd HH:mm:ss xxx").alias("ts"),
-        g(2).cast("long").alias("processed"),
-        g(3).cast("long").alias("deduped"),
-        g(4).cast("double").alias("dedup_pct"),
-        g(5).cast("long").alias("errors"),
-        g(6).cast("double").alias("rate"),
-        g(7).cast("double").alias("elapsed_sec"),
+        F.try_to_timestamp(F.concat(g(1), F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss xxx")).alias("ts"),
+        g(2).try_cast("long").alias("processed"),
+        g(3).try_cast("long").alias("deduped"),
+        g(4).try_cast("double").alias("dedup_pct"),
+        g(5).try_cast("long").alias("errors"),
+        g(6).try_cast("double").alias("rate"),
+        g(7).try_cast("double").alias("elapsed_sec"),
     )
-    return parsed
+    return parsed.dropna()
 
 
 def log_level_counts(logs: DataFrame) -> DataFrame:

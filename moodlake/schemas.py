@@ -8,20 +8,6 @@ EMOTIONS = ["sadness", "joy", "love", "anger", "fear", "unknown"]
 #: The five named emotions the dashboard counts per community, in display order.
 COUNTED_EMOTIONS = ["joy", "anger", "sadness", "fear", "love"]
 
-SUBMISSION = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("ingest_ts", T.TimestampType()),
-        T.StructField("id", T.StringType()),
-        T.StructField("title", T.StringType()),
-        T.StructField("selftext", T.StringType()),
-        T.StructField("created_utc", T.DoubleType()),
-        T.StructField("subreddit", T.StringType()),
-        T.StructField("score", T.LongType()),
-        T.StructField("num_comments", T.LongType()),
-    ]
-)
-
 RAW_SCORES = T.StructType([T.StructField(e, T.DoubleType()) for e in EMOTIONS])
 
 PREDICTION = T.StructType(
@@ -90,24 +76,3 @@ LEDGER = T.StructType(
     ]
 )
 
-OUTCOME = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("ingest_ts", T.TimestampType()),
-        T.StructField("host", T.StringType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
-
-EVENT_LINE = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
-
-KEYED_MESSAGE = T.StructType(
-    [T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType())]
-)

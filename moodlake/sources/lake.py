@@ -121,16 +121,6 @@ def write_events(events: DataFrame, root: str, partition_by: str = "date", ts_co
     return filed
 
 
-def read_written_events(spark: SparkSession, root: str, schema) -> DataFrame:
-    """Read back events written by :func:`write_events` with their folder columns."""
-    return (
-        spark.read.schema(schema)
-        .option("timestampFormat", EVENT_TS_FORMAT)
-        .option("basePath", root)
-        .json(root)
-    )
-
-
 def read_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed events of every JSONL file under ``root``; bad or blank lines are skipped, never fatal."""
     from moodlake.operators.events import read_events as typed

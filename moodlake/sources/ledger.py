@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.schemas import LEDGER
+from moodlake.sources.tables import folder_exists
 
 
 def append_batch(batch: DataFrame, root: str) -> None:
@@ -12,20 +13,8 @@ def append_batch(batch: DataFrame, root: str) -> None:
     batch.select("kind", "key", "batch_id").write.mode("append").partitionBy("batch_id").parquet(root)
 
 
-def overwrite_batch(batch: DataFrame, root: str) -> None:
-    """Replace only the partitions of the batches present in ``batch`` (idempotent retries)."""
-    (
-        batch.select("kind", "key", "batch_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(root)
-    )
-
-
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
     """All recorded keys of a ledger folder (empty when nothing was written yet)."""
-    try:
-        return spark.read.schema(LEDGER).parquet(root)
-    except Exception:  # the folder does not exist yet
+    if not folder_exists(spark, root):
         return spark.createDataFrame([], LEDGER)
+    return spark.read.schema(LEDGER).parquet(root)

@@ -33,6 +33,7 @@ def arrivals(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def lines_once(df: DataFrame) -> DataFrame:
-    """One row per (path, line_no): copies of a line record are identical and collapse."""
-    return df.distinct()
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the store it names; other errors are raised, not taken for an empty table."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodlake.functions import jsonfields as J
 from moodlake.functions.text import clean_text_col, post_text_col, strip_ws_col
-from moodlake.functions.time import utc_date
+from moodlake.functions.time import utc_date, utc_hour_start
 from moodlake.operators import analytics as A
 from moodlake.operators import dedup as D
 from moodlake.operators import events as E
@@ -35,7 +35,7 @@ from moodlake.operators.history import community_col, non_empty_id
 from moodlake.plans import ingest as P
 from moodlake.schemas import POST_COLUMNS
 from moodlake.sources.lake import JSON_WRITE_OPTIONS, event_columns, number_file_lines, with_folders
-from moodlake.sources.tables import arrivals
+from moodlake.sources.tables import arrivals, folder_exists
 from moodlake.sources.topic import TopicConfig, deliver
 
 log = logging.getLogger("moodlake.streaming")
@@ -60,10 +60,9 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
 def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of a batch-keyed table, optionally only of batches before ``before``."""
     full = f"{schema}, {BATCH} bigint"
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except Exception:  # nothing written yet
+    if not folder_exists(spark, root):  # nothing written yet
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(root)
     return df if before is None else df.filter(F.col(BATCH) < before)
 
 
@@ -278,7 +277,7 @@ def start_hourly_volume(submissions: DataFrame, paths: StreamPaths, available_no
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         subs = arrivals(batch).select(
-            F.date_trunc("hour", "ingest_ts").alias("window_start"), community_col().alias("community"), "id", "seq"
+            utc_hour_start(F.col("ingest_ts")).alias("window_start"), community_col().alias("community"), "id", "seq"
         )
         counts = subs.groupBy("window_start", "community").agg(F.count("*").alias("rows"))
         write_batch(counts, paths.table("rows"), batch_id)
@@ -390,8 +389,7 @@ def streamed_events(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 def relay_messages(lines: DataFrame) -> DataFrame:
     """Keyed messages of lake lines: stripped object lines, keyed by their string id."""
     stripped = lines.select(strip_ws_col(F.col("line")).alias("s"))
-    v = F.try_parse_json(F.col("s"))
-    objects = stripped.select("s", v.alias("v")).filter(J.is_object(F.col("v")))
+    objects = J.with_parsed(stripped, J.parse_variant(F.col("s"))).filter(J.is_object(F.col("v")))
     key = F.encode(F.coalesce(J.get_string(F.col("v"), "$.id"), F.lit("")), "UTF-8")
     return objects.select(key.alias("key"), F.encode(F.col("s"), "UTF-8").alias("value"))
 

@@ -7,14 +7,15 @@ from collections import defaultdict
 
 import pandas as pd
 
-from models import clean, components, content_hash
+from models import components, content_hash
 from moodlake.jobs import fetched as J
+from moodlake.jobs.dedup import clean_post_text
 from moodlake.operators.ordered import connected_components
 
 
 def arrivals(spark, root):
     pdf = spark.read.parquet(f"{root}/fetched_posts.parquet").dropDuplicates(["seq"]).toPandas()
-    pdf["text"] = [clean(t + " " + (s or "")) for t, s in zip(pdf.title, pdf.selftext)]
+    pdf = pdf.merge(clean_post_text(spark, root).toPandas(), on="seq")
     pdf["hash"] = [content_hash(t) for t in pdf.text]
     pdf["community"] = pdf.subreddit.str.lower()
     return pdf

@@ -7,7 +7,7 @@ import sys
 
 from pyspark import cloudpickle
 
-from models import EMOTIONS, clean, lexicon
+from models import EMOTIONS, lexicon
 from moodlake.operators.emotion import KeywordModel, score_with_model, with_lexicon_prediction
 
 # Made-up texts: cue words, near misses, ties and blanks.
@@ -36,9 +36,10 @@ def test_empty_text_is_unknown_two_sevenths(spark):
 
 
 def test_score_job_matches_model(spark, sf001):
+    from moodlake.jobs.dedup import clean_post_text
     from moodlake.jobs.scoring import score_emotions_lexicon
 
-    raw = {r.seq: clean(r.title + " " + (r.selftext or "")) for r in spark.read.parquet(f"{sf001}/fetched_posts.parquet").collect()}
+    raw = {r.seq: r.text for r in clean_post_text(spark, sf001).collect()}
     for r in score_emotions_lexicon(spark, sf001).collect():
         label, score, _ = lexicon(raw[r.seq])
         assert r.label == label and math.isclose(r.score, score)
