@@ -234,12 +234,13 @@ def train(texts: list[str | None], label: np.ndarray, epochs: int = 24, batch: i
     return w
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE, **options: float) -> Weights:
-    """Train on columns ``doc_id``, ``text`` and ``toxic`` (0 or 1; other rows are left out)."""
-    ids = labelled.select("doc_id", "toxic")
-    picked = [ids.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in (0, 1)]
-    chosen = F.broadcast(picked[0].unionByName(picked[1]).select("doc_id").distinct())  # at most twice the sample
-    rows = labelled.join(chosen, "doc_id").filter(F.col("toxic").isin(0, 1)).select("text", "toxic").toPandas()
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, **options: float) -> Weights:
+    """Train on the texts of ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, toxic``) marks 0 or 1."""
+    picked = [
+        labels.filter(F.col("toxic") == c).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in (0, 1)
+    ]
+    chosen = F.broadcast(picked[0].unionByName(picked[1]))  # at most twice the sample
+    rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "toxic").toPandas()
     rows = rows.sort_values(["toxic", "text"], ignore_index=True)
     return train(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64), **options)
 
@@ -264,6 +265,5 @@ def score_toxicity(docs: DataFrame, weights: Weights, key: str = "doc_id", text:
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity; a fifth of the labels is held out of the training."""
     docs, labels = documents(spark, sf_dir), read_table(spark, sf_dir, "labels")
-    training = docs.select("doc_id", "text").join(labels.filter(fold("doc_id", 5) != 0).select("doc_id", "toxic"), "doc_id")
-    scores = score_toxicity(docs, fit_toxicity(training))
+    scores = score_toxicity(docs, fit_toxicity(docs, labels.filter(fold("doc_id", 5) != 0)))
     return scores.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
