@@ -46,6 +46,8 @@ def gram_counts(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
     """Per text, how often each hashed n-gram occurs, capitals and punctuation aside."""
     x = FOLDED[data].astype(np.uint32)
     x[1:][(x[1:] == 32) & (x[:-1] == 32)] = 0  # only the first of a run of separators counts
+    begins = at[:-1][at[:-1] < len(x)]
+    x[begins] = FOLDED[data[begins]]  # whatever the text before ends with
     codes = []
     for n in GRAMS:
         code = np.zeros(max(len(x) - n + 1, 0), np.uint32)
@@ -64,6 +66,11 @@ def gram_counts(data: np.ndarray, at: np.ndarray) -> Iterator[np.ndarray]:
         yield count[:BINS]
 
 
+def scale(x: np.ndarray) -> None:
+    """Scale rows to length one, in place."""
+    x /= np.maximum(np.sqrt(np.einsum("ij,ij->i", x, x)), 1e-9)[:, None]
+
+
 def vectors(data: np.ndarray, at: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
     """Damped n-gram counts, weighted and scaled to length one; one row per text."""
     out = np.zeros((len(at) - 1, BINS), np.float32)
@@ -71,7 +78,7 @@ def vectors(data: np.ndarray, at: np.ndarray, weight: np.ndarray | None = None)
         out[i] = np.sqrt(count)
     if weight is not None:
         out *= weight
-        out /= np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+        scale(out)
     return out
 
 
@@ -100,10 +107,13 @@ def fit_centroids(labelled: DataFrame, centroids: int = CENTROIDS, sample: int =
     if not languages:
         empty = np.zeros(0)
         return Centroids([], empty, np.ones(BINS, np.float32), np.zeros((BINS, 0), np.float32), empty)
-    x = vectors(*utf8(pa.array(rows["text"])))
-    weight = (np.log((1 + len(x)) / (1 + (x > 0).sum(0))) + 1).astype(np.float32)
+    x = np.zeros((len(rows), BINS), np.float32)
+    for i in range(0, len(x), 64):  # in blocks, so that only the vectors themselves are held for all texts
+        x[i : i + 64] = vectors(*utf8(pa.array(rows["text"][i : i + 64])))
+    held = sum((x[i : i + 64] > 0).sum(0) for i in range(0, len(x), 64))
+    weight = (np.log((1 + len(x)) / (1 + held)) + 1).astype(np.float32)
     x *= weight
-    x /= np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+    scale(x)
     centre, language, reach = [], [], []
     for i, name in enumerate(languages):
         own = x[(rows["lang"] == name).to_numpy()]
