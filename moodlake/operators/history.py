@@ -178,6 +178,10 @@ def repost_groups(keyed: DataFrame) -> DataFrame:
     )
 
 
+#: First communities of a set that one task pairs with the rest.
+PAIR_BLOCK = 1000
+
+
 def crosspost_community_pairs(keyed: DataFrame) -> DataFrame:
     """Per pair of communities (a < b): the number of distinct hashes seen in both.
 
@@ -185,7 +189,8 @@ def crosspost_community_pairs(keyed: DataFrame) -> DataFrame:
     so community pairs are produced once per distinct set (weighted by its
     number of hashes) rather than once per hash.  The per-hash set holds
     distinct communities only, so it is bounded by the number of communities
-    however many rows carry the hash.
+    however many rows carry the hash.  A large set is paired in blocks of
+    ``PAIR_BLOCK`` first communities on different tasks, one pair a row.
     """
     pairs_of_hash = (
         keyed.filter(F.col("hash").isNotNull())
@@ -196,20 +201,11 @@ def crosspost_community_pairs(keyed: DataFrame) -> DataFrame:
         .filter(F.size("set") >= 2)
     )
     sets = pairs_of_hash.groupBy("set").agg(F.count("*").alias("hashes"))
-    s = F.col("set")
-    pairs = F.flatten(
-        F.transform(
-            s,
-            lambda a, i: F.transform(
-                F.slice(s, i + 2, F.greatest(F.size(s) - i - 1, F.lit(1))),
-                lambda b: F.struct(a.alias("community_a"), b.alias("community_b")),
-            ),
-        )
-    )
-    exploded = sets.select(F.explode(F.filter(pairs, lambda p: p["community_a"] < p["community_b"])).alias("p"), "hashes")
-    return exploded.groupBy(F.col("p.community_a").alias("community_a"), F.col("p.community_b").alias("community_b")).agg(
-        F.sum("hashes").cast("long").alias("shared")
-    )
+    starts = F.sequence(F.lit(1), F.size("set"), F.lit(PAIR_BLOCK))
+    blocks = sets.select("set", "hashes", F.explode(starts).alias("start")).repartition("set", "start")
+    firsts = blocks.select("set", "hashes", F.explode(F.slice("set", F.col("start"), F.lit(PAIR_BLOCK))).alias("community_a"))
+    pairs = firsts.select("hashes", "community_a", F.explode("set").alias("community_b")).filter("community_a < community_b")
+    return pairs.groupBy("community_a", "community_b").agg(F.sum("hashes").cast("long").alias("shared"))
 
 
 def id_hash_edges(keyed: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pandas as pd
 from models import components, content_hash
 from moodlake.jobs import fetched as J
 from moodlake.jobs.dedup import clean_post_text
+from moodlake.operators import history
 from moodlake.operators.ordered import connected_components
 
 
@@ -42,7 +43,8 @@ def test_repost_components_job(spark, sf001):
     assert got == expected
 
 
-def test_crosspost_pairs_job(spark, sf001):
+def test_crosspost_pairs_job(spark, sf001, monkeypatch):
+    monkeypatch.setattr(history, "PAIR_BLOCK", 2)  # so that sets are paired in several blocks
     pdf = arrivals(spark, sf001)
     comms = pdf[pdf.hash.notna()].groupby("hash").community.apply(lambda s: sorted(set(s.dropna())))
     counts = defaultdict(int)
