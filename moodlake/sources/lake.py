@@ -80,15 +80,17 @@ def read_lake_lines(spark: SparkSession, root: str) -> DataFrame:
     return number_file_lines(scan_positions(raw))
 
 
+def filed_under(path: Column, day: str, hour: int | None = None) -> Column:
+    """Whether a file lies in the folder of ``day`` (``YYYY-MM-DD``), and of ``hour`` if given, in either layout."""
+    y, m, d = day.split("-")
+    plain_hour, named_hour = (r"(?:\d{2}/)?", r"(?:hour=\d+/)?") if hour is None else (f"{hour:02d}/", f"hour={hour}/")
+    return path.rlike(f"/(?:{y}/{m}/{d}/{plain_hour}|year={int(y)}/month={int(m)}/day={int(d)}/{named_hour})[^/]+$")
+
+
 def read_partition(spark: SparkSession, root: str, day: str, hour: int | None = None) -> DataFrame:
-    """Lines filed under one day (or hour) of a lake root, in either layout."""
-    lines = read_lake_lines(spark, root)
-    out = lines_of_day(lines, day)
-    if hour is not None:
-        out = out.filter(
-            F.regexp_extract("path", r"/\d{4}/\d{2}/\d{2}/(\d{2})/[^/]+$", 1) == F.lit(f"{hour:02d}")
-        )
-    return out
+    """Lines filed under one day (or hour) of a lake root, in either layout; other files are not opened."""
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+    return number_file_lines(scan_positions(raw.filter(filed_under(F.col("_metadata.file_path"), day, hour))))
 
 
 def with_folders(events: DataFrame, partition_by: str = "date", ts_col: str = "ingest_ts") -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from moodlake.operators import events as E
 
 GOOD = {
@@ -100,6 +102,21 @@ def test_lake_reader_numbers_lines_across_splits(spark, tmp_path):
     assert read_partition(spark, str(tmp_path), "2024-03-10", hour=7).count() == 3
 
 
+@pytest.mark.parametrize("layout", ["date", "hour"])
+def test_a_written_day_reads_back(spark, tmp_path, layout):
+    from moodlake.sources.lake import read_partition, write_events
+
+    # Made-up events on both sides of midnight UTC.
+    at = ["2024-03-09 23:59:59", "2024-03-10 00:00:00", "2024-03-10 07:30:00", "2024-03-11 00:00:00"]
+    events = spark.createDataFrame([(str(i), t) for i, t in enumerate(at)], "id string, t string")
+    write_events(events.selectExpr("id", "to_timestamp(concat(t, '+00:00')) AS ingest_ts"), str(tmp_path), layout)
+    day = read_partition(spark, str(tmp_path), "2024-03-10")
+    assert sorted(json.loads(r.line)["id"] for r in day.collect()) == ["1", "2"]
+    if layout == "hour":
+        assert [json.loads(r.line)["id"] for r in read_partition(spark, str(tmp_path), "2024-03-10", hour=7).collect()] == ["2"]
+    assert read_partition(spark, str(tmp_path), "2024-03-12").count() == 0
+
+
 def test_read_events_skips_bad_lines(spark):
     events = E.read_events(lines_df(spark))
     assert events.count() == len(LINES) - 4
