@@ -2,7 +2,8 @@
 
 A run reads polled submissions, the watchlist and the ledger of earlier runs,
 and writes into a fresh folder of the checkpoint root: the sink's output, the
-run's ledger batch, its outcome rows and its metrics summary.
+run's ledger batch, its outcome rows and its metrics summary.  Runs that name
+the same ``ledger_path`` continue each other: a post is kept once over all.
 """
 
 from __future__ import annotations
@@ -15,20 +16,22 @@ from moodlake.operators.dedup import next_batch_id
 from moodlake.plans import ingest as P
 from moodlake.session import work_dir
 from moodlake.sources.lake import write_events
-from moodlake.sources.ledger import append_batch
+from moodlake.sources.ledger import append_batch, read_ledger
 from moodlake.sources.tables import arrivals, read_table
 from moodlake.sources.topic import TopicConfig, deliver
 
 log = logging.getLogger("moodlake.ingest")
 
 
-def _run(spark: SparkSession, root: str, name: str, host: str = "spark-ingest") -> tuple[P.IngestResult, str, int]:
+def _run(spark: SparkSession, root: str, name: str, ledger_path: str | None = None, host: str = "spark-ingest") -> tuple[P.IngestResult, str, int]:
     subs = arrivals(read_table(spark, root, "fetched_posts"))
     ledger = read_table(spark, root, "seen_keys")
+    if ledger_path:
+        ledger = ledger.unionByName(read_ledger(spark, ledger_path))
     result = P.ingest(subs, read_table(spark, root, "watchlist"), ledger)
     batch_id = next_batch_id(ledger)
     out = work_dir(spark, name)
-    append_batch(P.ledger_batch(result, batch_id), f"{out}/ledger")
+    append_batch(P.ledger_batch(result, batch_id), ledger_path or f"{out}/ledger")
     outcome_rows = P.outcomes(result, host, batch_id)
     outcome_rows.write.parquet(f"{out}/outcomes")
     summary = P.metrics_summary(spark.read.parquet(f"{out}/outcomes"))
@@ -37,11 +40,11 @@ def _run(spark: SparkSession, root: str, name: str, host: str = "spark-ingest")
     return result, out, batch_id
 
 
-def ingest_to_lake(spark: SparkSession, root: str) -> DataFrame:
+def ingest_to_lake(spark: SparkSession, root: str, lake_path: str | None = None, ledger_path: str | None = None) -> DataFrame:
     """Kept, scored events appended to the lake by arrival day; returns what was filed."""
-    result, out, _ = _run(spark, root, "ingest-lake")
+    result, out, _ = _run(spark, root, "ingest-lake", ledger_path)
     kept = result.kept.checkpoint()
-    write_events(kept, f"{out}/lake", partition_by="date")
+    write_events(kept, lake_path or f"{out}/lake", partition_by="date")
     P.lake_rows(kept).write.parquet(f"{out}/filed")
     return spark.read.parquet(f"{out}/filed")
 

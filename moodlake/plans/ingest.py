@@ -54,12 +54,10 @@ def ingest(
     """Run the chain over ``submissions`` (one row per arrival ``seq``)."""
     events = to_events(watched(submissions, watchlist), query=query)
     keyed = D.with_keys(events).checkpoint()
-    verdicts = D.dedup_verdicts(keyed.select("seq", "id_key", "hash"), ledger)
-    kept_seqs = verdicts.filter("kept").select("seq")
-    kept = keyed.join(kept_seqs, "seq", "left_semi").drop("emotion_prediction")
-    scored = enrich_emotion(kept, model)
-    timed = verdicts.join(keyed.select("seq", "ingest_ts"), "seq")
-    return IngestResult(verdicts=timed, kept=scored)
+    found = D.dedup_verdicts(keyed.select("seq", "id_key", "hash"), ledger)
+    verdicts = found.join(keyed.select("seq", "ingest_ts"), "seq").checkpoint()  # the ledger, the outcomes and the sink all read it
+    kept = keyed.join(verdicts.filter("kept").select("seq"), "seq", "left_semi").drop("emotion_prediction")
+    return IngestResult(verdicts=verdicts, kept=enrich_emotion(kept, model))
 
 
 def ledger_batch(result: IngestResult, batch_id: int) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from moodlake.jobs.ingest import ingest_to_lake
 from moodlake.operators.dedup import kept_keys
 from moodlake.plans import ingest as P
+from moodlake.sources.lake import read_lake_lines
 
 T0 = dt.datetime(2024, 3, 1, 23, 59, 0)
 SCHEMA = (
@@ -51,6 +53,14 @@ def test_second_run_with_its_ledger_keeps_nothing(spark):
     assert {r.kind for r in kept_keys(first.verdicts.filter("kept")).collect()} == {"id", "hash"}
 
 
+def test_runs_that_share_a_ledger_file_a_post_once(spark, sf001, tmp_path):
+    lake, ledger = str(tmp_path / "lake"), str(tmp_path / "ledger")
+    first = ingest_to_lake(spark, sf001, lake, ledger).count()
+    assert first > 0 and read_lake_lines(spark, lake).count() == first
+    repeated = ingest_to_lake(spark, sf001, lake, ledger).filter("id <> '' OR text <> ''")
+    assert repeated.count() == 0
+
+
 def test_topic_messages_are_keyed_by_id(spark):
     subs, watch = frames(spark)
     (msg,) = P.topic_messages(P.ingest(subs, watch, None).kept).collect()
