@@ -9,6 +9,8 @@ on a real cluster; it is read from the session, never invented here.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/moodlake/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries that run in this block delete their shuffle files when they end.
+
+    Otherwise the files stay until the driver collects its garbage.  For chains of
+    checkpoints, so that disks hold one link's files at a time; a DataFrame that
+    runs twice in the block computes its shuffles again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
