@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodlake.llm.blocks import LOWER, documents, shingle_hashes, text_blocks, utf8, word_hashes, word_spans
+from moodlake.llm.blocks import LOWER, documents, mix, shingle_hashes, text_blocks, utf8, word_hashes, word_spans
 from moodlake.operators.ordered import connected_components
+from moodlake.session import shuffle_files_freed
 
 #: Shingles of a linked pair's prefixes that must meet.
 SHARED = 4
@@ -130,38 +131,40 @@ def prefixes(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
 def linking_pairs(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
     """Links that connect whatever is linked among the sets ``a``, or between ``a`` and ``b``: a spanning forest.
 
-    Positions count through ``a`` and then ``b``.
+    Positions count through ``a`` and then ``b``.  Shingles with the same holders
+    count as one with a weight, and those with a single holder not at all.
     """
     sets = a + (b or [])
     split = len(a) if b else 0
-    _, token = np.unique(np.concatenate(sets), return_inverse=True)
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
+    token, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
     order = np.argsort(token, kind="stable")
     token, owner = token[order], owner[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
+    start = np.flatnonzero(np.r_[True, token[1:] != token[:-1]])
+    holders = np.diff(np.r_[start, len(token)])
+    _, first, weight = np.unique(np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), start), return_index=True, return_counts=True)
+    first, weight = first[holders[first] > 1], weight[holders[first] > 1]
+
+    exact = np.float32 if size.max() < 1 << 24 else np.float64
+    common = np.zeros((split or len(sets), len(sets) - split), exact)
     width = 4096
-    for low in range(0, int(token[-1]) + 1, width):
-        i, j = np.searchsorted(token, [low, low + width])
-        held = np.zeros((len(sets), width), np.float32)
-        held[owner[i:j], token[i:j] - low] = 1
-        common += held @ held.T
-    linked = np.triu(100 * common >= percent * (size[:, None] + size - common), 1)
-    if split:
-        linked[:split, :split] = linked[split:, split:] = False
-    root, forest = list(range(len(sets))), []
-
-    def top(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    for i, j in zip(*np.nonzero(linked)):
-        x, y = top(i), top(j)
-        if x != y:
-            root[y] = x
-            forest.append((int(i), int(j)))
+    for low in range(0, len(first), width):
+        n = holders[first[low : low + width]]
+        column = np.repeat(np.arange(len(n)), n)
+        at = np.repeat(start[first[low : low + width]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        held = np.zeros((len(sets), len(n)), exact)
+        held[owner[at], column] = 1
+        common += (held[: len(common)] * weight[low : low + width].astype(exact)) @ held[split:].T
+    linked = 100 * common >= percent * (size[: len(common), None] + size[None, split:] - common)
+    if not split:
+        linked = np.triu(linked, 1)
+
+    label, forest = np.arange(len(sets)), []
+    for i in np.flatnonzero(linked.any(axis=1)):
+        partner = np.flatnonzero(linked[i]) + split
+        other, at = np.unique(label[partner], return_index=True)
+        forest += [(int(i), int(j)) for j in partner[at[other != label[i]]]]
+        label[np.isin(label, other)] = label[i]
     return forest
 
 
@@ -213,32 +216,34 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, key: s
     of an equal set, or null.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    described = describe_sets(rows, size).checkpoint()
-    same = ["n", "print_a", "print_b"]
-    distinct = described.filter("n > 0 AND id IS NOT NULL").groupBy(*same, "minimum").agg(F.min("id").alias("id"))
-
-    load = distinct.groupBy("minimum").agg(F.sum("n").alias("load"))
-    split = F.ceil(F.col("load") / GROUP_TOKENS)
-    group = F.xxhash64("minimum", F.pmod(F.xxhash64("id"), split))
-    members = distinct.join(load, "minimum").select("id", *same, group.alias("group")).checkpoint()
-    count = members.groupBy("group").agg(F.count("*").alias("members"))
-
-    entries = prefixes(rows.filter("id IS NOT NULL"), members, size, percent).join(members.join(count, "group").select("id", "n", "group", "members"), ["id", "n"])
-    many = entries.filter("members > 1").groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    one = entries.filter("members = 1").select("token", "group", F.col("n").alias("least"), F.col("n").alias("most"))
-    matrix = many.unionByName(one).checkpoint()
-    a, b = matrix.alias("a"), matrix.alias("b")
-    near = (F.col("a.group") < F.col("b.group")) & (100 * F.col("a.most") >= percent * F.col("b.least")) & (100 * F.col("b.most") >= percent * F.col("a.least"))
-    met = a.join(b, (F.col("a.token") == F.col("b.token")) & near).select(
-        F.col("a.group").alias("left_group"), F.col("b.group").alias("right_group"), F.greatest("a.least", "b.least").alias("least")
-    )
-    least = F.least(F.lit(SHARED), F.ceil(F.min("least") * percent / 100))
-    pairs = met.groupBy("left_group", "right_group").agg(F.count("*").alias("shared"), least.alias("needed")).filter("shared >= needed")
-    own = count.filter("members > 1").select(F.col("group").alias("left_group"), F.col("group").alias("right_group"))
-    pairs = pairs.select("left_group", "right_group").unionByName(own).checkpoint()
-
-    links = open_groups(rows.filter("id IS NOT NULL"), members, pairs, size, percent).distinct()
-    found = connected_components(links)
+    with shuffle_files_freed(docs.sparkSession):
+        described = describe_sets(rows, size).checkpoint()
+        same = ["n", "print_a", "print_b"]
+        distinct = described.filter("n > 0 AND id IS NOT NULL").groupBy(*same, "minimum").agg(F.min("id").alias("id"))
+
+        load = distinct.groupBy("minimum").agg(F.sum("n").alias("load"))
+        split = F.ceil(F.col("load") / GROUP_TOKENS)
+        group = F.xxhash64("minimum", F.pmod(F.xxhash64("id"), split))
+        members = distinct.join(load, "minimum").select("id", *same, group.alias("group")).checkpoint()
+        count = members.groupBy("group").agg(F.count("*").alias("members"))
+
+        entries = prefixes(rows.filter("id IS NOT NULL"), members, size, percent).join(members.join(count, "group").select("id", "n", "group", "members"), ["id", "n"])
+        many = entries.filter("members > 1").groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+        one = entries.filter("members = 1").select("token", "group", F.col("n").alias("least"), F.col("n").alias("most"))
+        matrix = many.unionByName(one).checkpoint()
+        a, b = matrix.alias("a"), matrix.alias("b")
+        near = (F.col("a.group") < F.col("b.group")) & (100 * F.col("a.most") >= percent * F.col("b.least")) & (100 * F.col("b.most") >= percent * F.col("a.least"))
+        met = a.join(b, (F.col("a.token") == F.col("b.token")) & near).select(
+            F.col("a.group").alias("left_group"), F.col("b.group").alias("right_group"), F.greatest("a.least", "b.least").alias("least")
+        )
+        least = F.least(F.lit(SHARED), F.ceil(F.min("least") * percent / 100))
+        pairs = met.groupBy("left_group", "right_group").agg(F.count("*").alias("shared"), least.alias("needed")).filter("shared >= needed")
+        own = count.filter("members > 1").select(F.col("group").alias("left_group"), F.col("group").alias("right_group"))
+        pairs = pairs.select("left_group", "right_group").unionByName(own).checkpoint()
+
+        links = open_groups(rows.filter("id IS NOT NULL"), members, pairs, size, percent).distinct()
+        found = connected_components(links)
+
     classes = members.join(found, members["id"] == found["node"], "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     joined = described.join(classes, same, "left")
     return joined.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.when(F.col("n") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))

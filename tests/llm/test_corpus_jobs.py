@@ -197,3 +197,29 @@ def test_empty_tables_give_no_rows(docs):
         assert result.count() == 0
 
 
+
+
+def test_compared_groups_report_links_that_connect_what_is_linked():
+    rng = np.random.default_rng(1)
+
+    def components(n, links):
+        label = list(range(n))
+        for i, j in links:
+            label = [label[i] if x == label[j] else x for x in label]
+        return {frozenset(k for k in range(n) if label[k] == x) for x in label}
+
+    for _ in range(100):
+        sets = []
+        for base in (rng.integers(0, 60, rng.integers(1, 40)) for _ in range(3)):
+            for _ in range(rng.integers(1, 6)):
+                sets.append(np.unique(np.where(rng.random(len(base)) < 0.1, rng.integers(0, 60, len(base)), base)).astype(np.uint64))
+        cut = int(rng.integers(1, len(sets)))
+        for a, b in ((sets, None), (sets[:cut], sets[cut:])):
+            wanted = {
+                (i, j)
+                for i in range(len(sets))
+                for j in range(i + 1, len(sets))
+                if (b is None or i < cut <= j) and 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))
+            }
+            found = ngram_join.linking_pairs(a, b, 80)
+            assert set(found) <= wanted and components(len(sets), found) == components(len(sets), wanted)
