@@ -129,6 +129,21 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], paths:
     return writer.start()
 
 
+def new_arrivals(batch: DataFrame, paths: StreamPaths, batch_id: int) -> DataFrame:
+    """The batch's rows, one per ``seq``, without those that an earlier batch held.
+
+    Records the batch's ``seq`` values in ``arrived``.  As arrivals come in
+    order, the range filter lets the scan skip almost all earlier values.
+    """
+    spark = batch.sparkSession
+    low, high = batch.agg(F.min("seq"), F.max("seq")).first()
+    earlier = read_batches(spark, paths.table("arrived"), "seq bigint", before=batch_id)
+    held = earlier.filter(F.col("seq").between(low, high)).select("seq")
+    fresh = arrivals(batch).join(held, "seq", "left_anti")
+    write_batch(fresh.select("seq"), paths.table("arrived"), batch_id)
+    return fresh
+
+
 LEDGER_SCHEMA = "kind string, key string"
 
 
@@ -163,7 +178,7 @@ def start_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        subs = arrivals(batch)
+        subs = new_arrivals(batch, paths, batch_id)
         result = P.ingest(subs, watchlist, _prior_ledger(spark, paths, seed_ledger, batch_id))
         write_batch(P.ledger_batch(result, batch_id).select("kind", "key"), paths.table("ledger"), batch_id)
         write_batch(P.outcomes(result, host, batch_id), paths.table("outcomes"), batch_id)
@@ -272,29 +287,53 @@ def dedup_results(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # --------------------------------------------------------------------------- volume and lateness
 
 
-def start_hourly_volume(submissions: DataFrame, paths: StreamPaths, available_now: bool = True) -> StreamingQuery:
-    """Per batch: arrivals per (UTC hour, community) and that hour's distinct post ids."""
+def start_hourly_volume(submissions: DataFrame, paths: StreamPaths, available_now: bool = True, delay: str = "0 seconds") -> StreamingQuery:
+    """Arrivals per (UTC hour, community) and that hour's distinct post ids.
+
+    An hour is complete when an arrival ``delay`` or more past its end has come;
+    its rows then go to ``complete``, once.  Arrivals that come later still count
+    in :func:`hourly_volume`.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        subs = arrivals(batch).select(
-            utc_hour_start(F.col("ingest_ts")).alias("window_start"), community_col().alias("community"), "id", "seq"
+        spark = batch.sparkSession
+        subs = new_arrivals(batch, paths, batch_id).select(
+            utc_hour_start(F.col("ingest_ts")).alias("window_start"), community_col().alias("community"), "id", "seq", "ingest_ts"
         )
         counts = subs.groupBy("window_start", "community").agg(F.count("*").alias("rows"))
         write_batch(counts, paths.table("rows"), batch_id)
         ids = subs.filter(non_empty_id()).select("window_start", "community", "id").distinct()
         write_batch(ids, paths.table("ids"), batch_id)
 
+        latest = subs.agg(F.unix_micros(F.max("ingest_ts"))).first()[0]
+        then = read_batches(spark, paths.table("clock"), "latest bigint", before=batch_id).agg(F.max("latest")).first()[0]
+        now = max((t for t in (latest, then) if t is not None), default=None)
+        if now is not None:
+            write_batch(spark.createDataFrame([(now,)], "latest bigint"), paths.table("clock"), batch_id)
+            due = F.unix_micros(F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {delay}"))
+            over = (due <= now) if then is None else (due > then) & (due <= now)
+            write_batch(hourly_volume(spark, paths, upto=batch_id).filter(over), paths.table("complete"), batch_id)
+
     return _start(submissions, handle, paths, available_now)
 
 
-def hourly_volume(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    rows = read_batches(spark, paths.table("rows"), "window_start timestamp, community string, rows bigint")
-    ids = read_batches(spark, paths.table("ids"), "window_start timestamp, community string, id string")
+VOLUME_SCHEMA = "window_start timestamp, community string, rows bigint, posts bigint"
+
+
+def complete_hours(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    """The hours reported so far, each as it stood when it was complete."""
+    return read_batches(spark, paths.table("complete"), VOLUME_SCHEMA).drop(BATCH)
+
+
+def hourly_volume(spark: SparkSession, paths: StreamPaths, upto: int | None = None) -> DataFrame:
+    """All hours as they stand after batch ``upto`` or the last one, those still open included."""
+    before = None if upto is None else upto + 1
+    rows = read_batches(spark, paths.table("rows"), "window_start timestamp, community string, rows bigint", before)
+    ids = read_batches(spark, paths.table("ids"), "window_start timestamp, community string, id string", before)
     r = rows.groupBy("window_start", "community").agg(F.sum("rows").cast("long").alias("rows"))
     p = ids.groupBy("window_start", "community").agg(F.count_distinct("id").alias("posts"))
-    return r.join(p, ["window_start", "community"], "left").select(
-        "window_start", "community", "rows", F.coalesce("posts", F.lit(0).cast("long")).alias("posts")
-    )
+    both = r.withColumnRenamed("community", "_c").join(p, (F.col("_c").eqNullSafe(F.col("community"))) & (r["window_start"] == p["window_start"]), "left")
+    return both.select(r["window_start"], F.col("_c").alias("community"), "rows", F.coalesce("posts", F.lit(0).cast("long")).alias("posts"))
 
 
 FIRST_SCHEMA = "id string, seq bigint, ingest_ts timestamp, community string, lag double"
@@ -423,7 +462,7 @@ def start_metrics(outcomes: DataFrame, paths: StreamPaths, available_now: bool =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = arrivals(batch)
+        rows = new_arrivals(batch, paths, batch_id)
         part = rows.groupBy("host", F.col("batch_id").alias("run_batch")).agg(
             F.count("*").alias("processed"),
             F.count_if(F.col("status") == "duplicate").alias("deduplicated"),
