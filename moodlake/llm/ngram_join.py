@@ -155,6 +155,7 @@ def linking_pairs(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int)
         held = np.zeros((len(sets), len(n)), exact)
         held[owner[at], column] = 1
         common += (held[: len(common)] * weight[low : low + width].astype(exact)) @ held[split:].T
+    common = common.astype(np.int64)
     linked = 100 * common >= percent * (size[: len(common), None] + size[None, split:] - common)
     if not split:
         linked = np.triu(linked, 1)

@@ -223,3 +223,8 @@ def test_compared_groups_report_links_that_connect_what_is_linked():
             }
             found = ngram_join.linking_pairs(a, b, 80)
             assert set(found) <= wanted and components(len(sets), found) == components(len(sets), wanted)
+
+
+def test_long_sets_exactly_at_the_threshold_link():
+    whole = np.arange(20 * 39477, dtype=np.uint64)
+    assert ngram_join.linking_pairs([whole, whole[: 17 * 39477]], None, 85) == [(0, 1)]
