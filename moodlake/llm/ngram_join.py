@@ -28,6 +28,10 @@ GROUP_TOKENS = 1 << 16
 #: Counters of how many documents hold a shingle; they only order shingles, so sharing one is harmless.
 COUNTERS = 1 << 18
 CHUNK = 1 << 12
+#: Pairs of members compared at a time; bounds a task's memory however many members a group has.
+CELLS = 1 << 20
+#: A shingle that more than one in so many members hold is held often.
+OFTEN = 64
 #: Bits of the filter that picks the documents to open.
 FILTER_BITS = 1 << 26
 
@@ -145,27 +149,39 @@ def linking_pairs(a: list[np.ndarray], b: list[np.ndarray] | None, percent: int)
     _, first, weight = np.unique(np.add.reduceat(mix(owner.astype(np.uint64) + np.uint64(1)), start), return_index=True, return_counts=True)
     first, weight = first[holders[first] > 1], weight[holders[first] > 1]
 
-    exact = np.float32 if size.max() < 1 << 24 else np.float64
-    common = np.zeros((split or len(sets), len(sets) - split), exact)
-    width = 4096
-    for low in range(0, len(first), width):
-        n = holders[first[low : low + width]]
-        column = np.repeat(np.arange(len(n)), n)
-        at = np.repeat(start[first[low : low + width]] - np.cumsum(n) + n, n) + np.arange(n.sum())
-        held = np.zeros((len(sets), len(n)), exact)
-        held[owner[at], column] = 1
-        common += (held[: len(common)] * weight[low : low + width].astype(exact)) @ held[split:].T
-    common = common.astype(np.int64)
-    linked = 100 * common >= percent * (size[: len(common), None] + size[None, split:] - common)
-    if not split:
-        linked = np.triu(linked, 1)
-
+    n = holders[first]
+    begin = np.cumsum(n) - n
+    column = np.repeat(np.arange(len(n)), n)
+    holder = owner[np.repeat(start[first] - begin, n) + np.arange(n.sum())]
+    often = n * OFTEN > len(sets)  # counted by a matrix product, the others holder by holder
+    dense = often[column]
+    held = np.zeros((len(sets), often.sum()), np.float32 if size.max() < 1 << 24 else np.float64)
+    held[holder[dense], (np.cumsum(often) - 1)[column[dense]]] = 1
+    heavy = weight[often].astype(held.dtype)
+    holder_of, column_of = holder[~dense], column[~dense]
+    order = np.argsort(holder_of, kind="stable")
+    holder_of, column_of = holder_of[order], column_of[order]
+
+    rows, width = split or len(sets), len(sets) - split
     label, forest = np.arange(len(sets)), []
-    for i in np.flatnonzero(linked.any(axis=1)):
-        partner = np.flatnonzero(linked[i]) + split
-        other, at = np.unique(label[partner], return_index=True)
-        forest += [(int(i), int(j)) for j in partner[at[other != label[i]]]]
-        label[np.isin(label, other)] = label[i]
+    step = max(1, CELLS // width)
+    for low in range(0, rows, step):
+        high = min(low + step, rows)
+        common = ((held[low:high] * heavy) @ held[split:].T).astype(np.int64)
+        mine = slice(*np.searchsorted(holder_of, [low, high]))
+        each = n[column_of[mine]]
+        other = holder[np.repeat(begin[column_of[mine]] - np.cumsum(each) + each, each) + np.arange(each.sum())]
+        across = other >= split
+        cell = np.repeat(holder_of[mine] - low, each) * width + other - split
+        np.add.at(common.reshape(-1), cell[across], np.repeat(weight[column_of[mine]], each)[across])
+        linked = 100 * common >= percent * (size[low:high, None] + size[None, split:] - common)
+        if not split:
+            linked &= np.arange(len(sets)) > np.arange(low, high)[:, None]
+        for i in np.flatnonzero(linked.any(axis=1)) + low:
+            partner = np.flatnonzero(linked[i - low]) + split
+            other, at = np.unique(label[partner], return_index=True)
+            forest += [(int(i), int(j)) for j in partner[at[other != label[i]]]]
+            label[np.isin(label, other)] = label[i]
     return forest
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -228,3 +229,13 @@ def test_compared_groups_report_links_that_connect_what_is_linked():
 def test_long_sets_exactly_at_the_threshold_link():
     whole = np.arange(20 * 39477, dtype=np.uint64)
     assert ngram_join.linking_pairs([whole, whole[: 17 * 39477]], None, 85) == [(0, 1)]
+
+
+def test_many_short_sets_are_compared_in_bounded_memory():
+    sets = [np.array([0, i], np.uint64) for i in range(1, 8001)]  # short texts with a common beginning
+    sets += [np.arange(10**6, 10**6 + n, dtype=np.uint64) for n in (9, 10)]
+    tracemalloc.start()
+    assert ngram_join.linking_pairs(sets, None, 85) == [(8000, 8001)]
+    assert ngram_join.linking_pairs(sets[:-1], sets[-1:] + sets[:-2], 85)[-1] == (8000, 8001)
+    assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    tracemalloc.stop()
