@@ -5,26 +5,36 @@ bytes before it, nearest first.  Every context estimates the decision from its
 own counts (Krichevsky-Trofimov), and the estimates of all depths are mixed
 with the weights that the training data give each depth.
 
-Counts come from every training byte.  A context is opened only if it holds a
-set share of them, so the model has a fixed bound at any size of the corpus;
-what follows the closed contexts of a node is counted together.
+Counts come from every training byte.  A context opens once a set number of
+decisions was made in it, so more text gives more and longer contexts; what
+follows the closed contexts of a node is counted together.  The tree is spread
+over tasks by the nearest bytes, and texts look up their bytes by a shuffle:
+each chunk of texts asks once for every run of bytes that it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.llm.blocks import LOWER, documents, fold, text_blocks, utf8, word_hashes, word_spans
+from moodlake.session import shuffle_files_freed
 
 DEPTH = 5
-#: A context opens with at least this share of the training bytes, so each depth has at most 8192.
-OPEN_SHARE = 2.0**-13
+#: Decisions made in a context from which it opens.
+OPEN = 4
+#: Contexts of fewer bytes than this are weighed on the driver; the trees below them are spread over tasks.
+NEAR = 3
+#: Distinct runs of bytes in a task's part of the tree, and bytes of text that look them up together.
+PART_RUNS = 1 << 18
+CHUNK_BYTES = 16 << 20
 #: Words with at least this share of the training words, at most 524288, are looked up in memory, the others by a join.
 FREQUENT_SHARE = 2.0**-19
 SMOOTHING = 0.1
@@ -53,17 +63,21 @@ def predicted(moved: np.ndarray, n: int) -> np.ndarray:
     return np.flatnonzero(real)
 
 
+def byte_runs(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each predicted byte with the ``DEPTH`` bytes before it as one number, the byte lowest; and the bytes of each text, its end included."""
+    data, at = utf8(text)
+    x, moved = padded(data, at)
+    ends = np.concatenate([np.zeros(8, np.uint8), x])  # the eight bytes up to each place, read as one number
+    code = np.ndarray(len(x), ">i8", ends, 1, (1,))[predicted(moved, len(x))].astype(np.int64)
+    return code & (1 << 8 * (DEPTH + 1)) - 1, np.diff(at) + 1
+
+
 def context_counts(docs: DataFrame) -> DataFrame:
     """``code, n``: how often each run of ``DEPTH`` bytes and the byte after it occurs; the last byte is lowest in ``code``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            x, moved = padded(*utf8(block.column("text")))
-            here = predicted(moved, len(x))
-            code = np.zeros(len(x), np.int64)
-            for k in range(DEPTH, -1, -1):
-                code[DEPTH:] = (code[DEPTH:] << 8) | x[DEPTH - k : len(x) - k]
-            which, codes = pd.factorize(code[here])
+            which, codes = pd.factorize(byte_runs(block.column("text"))[0])
             yield pa.RecordBatch.from_pydict({"code": codes, "n": np.bincount(which, minlength=len(codes))})
 
     return docs.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
@@ -92,95 +106,211 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (z - 0.5) * np.log(z) - z + 0.5 * np.log(2 * np.pi) + 1 / (12 * z) - 1 / (360 * z**3) - np.log(shift)
 
 
-def decisions(counts: np.ndarray) -> np.ndarray:
-    """Sums of byte counts under each node of the binary tree of bytes: node 1 is all, nodes 256 to 511 are single bytes."""
-    out = np.zeros((len(counts), 512))
-    out[:, 256:] = counts
-    for node in range(255, 0, -1):
-        out[:, node] = out[:, 2 * node] + out[:, 2 * node + 1]
-    return out
+def estimate(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    """The log probability that a context gives its own decisions."""
+    return log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
 
 
-def build_tree(levels: list[pd.DataFrame]) -> tuple[np.ndarray, np.ndarray]:
-    """``child`` (state x earlier byte) and ``log_p`` (state x byte, base 10) from the counts of all open contexts.
+class Level(NamedTuple):
+    """The contexts of one depth: sorted keys, and per key the columns of ``SUMS``.
 
-    ``levels[d]`` has ``context, byte, n`` for the contexts of ``d`` bytes.
-    State 0 is the root.  Each open context above the last level also has a
-    state for what follows its closed contexts.
+    A key is a decision (node 1 to 255 of the binary tree of bytes) and the
+    bytes before it, nearest first, so a context's parent is its key without the
+    last byte.
     """
-    names = [np.unique(level["context"]) for level in levels]
-    first = np.cumsum([0, *map(len, names)])
-    total = int(first[-1])
-    inner = int(first[-2]) if len(levels) > 1 else 0
-    counts = np.zeros((total + inner, 256))
-    for d, level in enumerate(levels):
-        counts[first[d] + np.searchsorted(names[d], level["context"]), level["byte"]] = level["n"]
-    child = np.repeat(np.arange(total + inner, dtype=np.int32)[:, None], 256, 1)
-    child[:inner] = total + np.arange(inner)[:, None]
-    counts[total:] = counts[:inner]
-    parent = np.zeros(total + inner, np.int64)
-    parent[total:] = np.arange(inner)
-    for d in range(1, len(levels)):
-        own = first[d] + np.arange(len(names[d]))
-        up = first[d - 1] + np.searchsorted(names[d - 1], names[d] & ((1 << 8 * (d - 1)) - 1))
-        child[up, names[d] >> 8 * (d - 1)] = own
-        parent[own] = up
-        np.subtract.at(counts, total + up, counts[own])
-
-    def both(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        t = decisions(counts[rows])
-        return t[:, 2::2], t[:, 3::2]  # of nodes 1 to 255
-
-    def estimate(rows: np.ndarray) -> np.ndarray:
-        zero, one = both(rows)
-        return log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
-
-    below = np.zeros((inner, 255))  # log probability that the contexts below a node give its decisions
-    stay = np.zeros((inner, 255))  # the weight of a node's own estimate against those below
-    if inner:
-        np.add.at(below, parent[total:], estimate(np.arange(total, total + inner)))
-    for d in range(len(levels) - 1, -1, -1):
-        rows = np.arange(first[d], first[d + 1])
-        weighted = estimate(rows)
-        if first[d] < inner:
-            stay[rows] = 1 / (1 + np.exp(np.clip(below[rows] - weighted, -500, 500)))
-            weighted = np.logaddexp(weighted, below[rows]) - np.log(2)
-        if d:
-            np.add.at(below, parent[rows], weighted)
-    mixed, open_share = np.zeros((total + inner, 255), np.float32), np.ones((total + inner, 255), np.float32)
-    order = [np.arange(first[d], first[d + 1]) for d in range(len(levels))] + [np.arange(total, total + inner)]
-    for d, rows in enumerate(order):
-        zero, one = both(rows)
-        own = (one + 0.5) / (zero + one + 1)
-        weight = stay[rows] if len(rows) and rows[-1] < inner else np.ones_like(own)
-        before, share = (mixed[parent[rows]], open_share[parent[rows]]) if d else (0, 1)
-        mixed[rows] = before + share * weight * own
-        open_share[rows] = share * (1 - weight)
-    log_p = np.zeros((total + inner, 256), np.float32)
+
+    key: np.ndarray
+    sums: np.ndarray
+
+
+#: Decisions for zero and one, those of closed contexts below, and the log probability that the open ones below give theirs.
+SUMS = ["zero", "one", "rest_zero", "rest_one", "below"]
+
+
+def decisions(code: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys at full depth of the decision on one bit of each byte, highest first, and its outcome."""
+    key = (256 | (code & 255)) >> (8 - bit)
+    for k in range(1, DEPTH + 1):
+        key = key << 8 | (code >> 8 * k) & 255
+    return key, code >> (7 - bit) & 1
+
+
+def add_up(key: np.ndarray, sums: np.ndarray) -> Level:
+    """One row for each of the sorted keys."""
+    start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]][: len(key)])
+    return Level(key[start], np.add.reduceat(sums, start) if len(key) else sums)
+
+
+def leaves(code: np.ndarray, n: np.ndarray, bit: int) -> Level:
+    key, one = decisions(code, bit)
+    order = np.argsort(key)
+    sums = np.zeros((len(key), len(SUMS)))
+    sums[np.arange(len(key)), one[order]] = n[order]
+    return add_up(key[order], sums)
+
+
+def opened(level: Level, depth: int) -> Level:
+    enough = level.sums[:, 0] + level.sums[:, 1] >= (OPEN if depth else 0)
+    return Level(level.key[enough], level.sums[enough])
+
+
+def weigh(level: Level, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each context's decisions, mixed over all depths from its own, and the weight of its own estimate."""
+    zero, one, rest_zero, rest_one, below = level.sums.T
+    own = estimate(zero, one)
+    if depth == DEPTH:
+        return own, np.ones(len(own))
+    below = below + estimate(rest_zero, rest_one)
+    return np.logaddexp(own, below) - np.log(2), 1 / (1 + np.exp(np.clip(below - own, -500, 500)))
+
+
+def parents(level: Level, depth: int) -> Level:
+    sums = np.zeros_like(level.sums)
+    sums[:, :2] = sums[:, 2:4] = level.sums[:, :2]
+    enough = np.isin(level.key, opened(level, depth).key, assume_unique=True)
+    sums[enough, 2:4] = 0
+    sums[enough, 4] = weigh(opened(level, depth), depth)[0]
+    return add_up(level.key >> 8, sums)
+
+
+class Mixed(NamedTuple):
+    """Open contexts of one depth: the estimate for one mixed so far, the share left for longer contexts, and the estimate if none is open."""
+
+    key: np.ndarray
+    mixed: np.ndarray
+    share: np.ndarray
+    p: np.ndarray
+
+
+def mix_down(level: Level, depth: int, above: Mixed | None) -> Mixed:
+    level = opened(level, depth)
+    zero, one, rest_zero, rest_one, _ = level.sums.T
+    stay = weigh(level, depth)[1]
+    mixed, share = np.zeros(len(stay)), np.ones(len(stay))
+    if above is not None and len(stay):
+        up = np.searchsorted(above.key, level.key >> 8)
+        mixed, share = above.mixed[up], above.share[up]
+    mixed = mixed + share * stay * (one + 0.5) / (zero + one + 1)
+    share = share * (1 - stay)
+    return Mixed(level.key, mixed, share, mixed + share * (rest_one + 0.5) / (rest_zero + rest_one + 1))
+
+
+def near_tree(sums: Level) -> list[Mixed]:
+    """The depths below ``NEAR``, from the sums of the last of them."""
+    levels = [sums]
+    for depth in range(NEAR - 1, 0, -1):
+        levels.append(parents(levels[-1], depth))
+    out: list[Mixed] = []
+    for depth, level in enumerate(reversed(levels)):
+        out.append(mix_down(level, depth, out[-1] if out else None))
+    return out
+
+
+def far_levels(code: np.ndarray, n: np.ndarray, bit: int) -> list[Level]:
+    """The depths from ``DEPTH`` up to ``NEAR``."""
+    levels = [leaves(code, n, bit)]
+    for depth in range(DEPTH, NEAR, -1):
+        levels.append(parents(levels[-1], depth))
+    return levels
+
+
+def grow(code: np.ndarray, n: np.ndarray, near: list[Mixed]) -> list[list[Mixed]]:
+    """Per bit of a byte, all depths of the tree for the nearest bytes that ``code`` has."""
+    trees = []
     for bit in range(8):
-        node = (256 + np.arange(256)) >> (8 - bit)
-        one = (np.arange(256) >> (7 - bit)) & 1
-        p = mixed[:, node - 1]
-        log_p += np.log10(np.clip(np.where(one, p, 1 - p), 1e-12, 1))
-    return child, log_p
-
-
-def fit_tree(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The scoring tables of ``build_tree`` for all texts of ``docs``; at most ``DEPTH / OPEN_SHARE`` contexts reach the driver."""
-    counts = context_counts(docs).checkpoint()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    byte = F.col("code").bitwiseAND(255).alias("byte")
-    levels = []
-    for d in range(DEPTH + 1):
-        context = F.shiftright("code", 8).bitwiseAND((1 << 8 * d) - 1).alias("context")
-        cells = counts.groupBy(context, byte).agg(F.sum("n").alias("n"))
-        held = cells.groupBy("context").agg(F.sum("n").alias("held")).filter(F.col("held") >= (total * OPEN_SHARE if d else 0))
-        levels.append(cells.join(held, "context", "left_semi").toPandas())
-    if not total:
-        levels = [pd.DataFrame({"context": [0], "byte": [0], "n": [0]})]
-    while len(levels) > 1 and levels[-1].empty:
-        levels.pop()
-    return build_tree(levels)
+        tree = list(near)
+        for depth, level in enumerate(reversed(far_levels(code, n, bit)), NEAR):
+            tree.append(mix_down(level, depth, tree[-1]))
+        trees.append(tree)
+    return trees
+
+
+def log_probability(code: np.ndarray, trees: list[list[Mixed]]) -> np.ndarray:
+    """Log10 probability of each byte after the bytes before it, by its longest open context."""
+    out = np.zeros(len(code))
+    for bit, tree in enumerate(trees):
+        key, one = decisions(code, bit)
+        p = np.full(len(code), 0.5)
+        for depth, level in enumerate(tree):
+            if len(level.key):
+                own = key >> 8 * (DEPTH - depth)
+                at = np.minimum(np.searchsorted(level.key, own), len(level.key) - 1)
+                p = np.where(level.key[at] == own, level.p[at], p)
+        out += np.log10(np.clip(np.where(one == 1, p, 1 - p), 1e-12, 1))
+    return out
+
+
+def part_of(code, parts: int):
+    """The part of the tree that holds a run, by its nearest bytes; ``parts`` is odd, so that all of them count."""
+    if isinstance(code, Column):
+        return F.shiftright(code, 8).bitwiseAND((1 << 8 * NEAR) - 1) % parts
+    return (code >> 8 & (1 << 8 * NEAR) - 1) % parts
+
+
+def fit_near(counts: DataFrame, parts: int) -> list[Mixed]:
+    """The depths below ``NEAR`` of the tree over ``code, n``; at most 65536 contexts reach the driver."""
+
+    def climb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [(b.column("code").to_numpy(), b.column("n").to_numpy()) for b in batches]
+        if held:
+            code, n = map(np.concatenate, zip(*held))
+            for bit in range(8):
+                key, sums = parents(far_levels(code, n, bit)[-1], NEAR)
+                yield pa.RecordBatch.from_pydict({"key": key, **dict(zip(SUMS, sums.T.copy()))})
+
+    sums = counts.repartition(parts, "part").select("code", "n").mapInArrow(climb, "key long, " + ", ".join(f"{c} double" for c in SUMS))
+    rows = sums.groupBy("key").agg(*[F.sum(c).alias(c) for c in SUMS]).toPandas().sort_values("key")
+    return near_tree(Level(rows["key"].to_numpy(np.int64), rows[SUMS].to_numpy(float)))
+
+
+def look_up_runs(texts: DataFrame, training: DataFrame, chunks: int) -> DataFrame:
+    """``chunk, codes, logs``: the log10 probability of every run of bytes in the texts of each chunk (columns ``chunk, text``)."""
+    counts = context_counts(training).checkpoint()
+    parts = counts.count() // PART_RUNS | 1
+    counts = counts.withColumn("part", part_of(F.col("code"), parts))
+    near = texts.sparkSession.sparkContext.broadcast(fit_near(counts, parts))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, list[np.ndarray]] = {}
+        for block in text_blocks(batches, limit=1 << 20):
+            own = block.column("chunk").to_numpy()
+            for chunk in np.unique(own):
+                held.setdefault(int(chunk), []).append(pd.unique(byte_runs(block.filter(pa.array(own == chunk)).column("text"))[0]))
+        for chunk, found in held.items():
+            code = np.unique(np.concatenate(found))
+            part = part_of(code, parts)
+            order = np.argsort(part, kind="stable")
+            which, start = np.unique(part[order], return_index=True)
+            codes = [c.tobytes() for c in np.split(code[order], start[1:])]
+            yield pa.RecordBatch.from_pydict({"part": which, "chunk": np.full(len(which), chunk), "codes": pa.array(codes, pa.binary())})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, trees = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], None
+        for batch in batches:
+            asked = batch.column("codes").is_valid()
+            rows = batch.filter(pc.invert(asked))
+            held.append((rows.column("code").to_numpy(), rows.column("n").to_numpy()))
+            rows = batch.filter(asked)
+            if not len(rows):
+                continue
+            if trees is None:  # the counts come first
+                code, n = map(np.concatenate, zip(*held))
+                trees = grow(code, n, near.value)
+                known = np.sort(code)
+                logs = log_probability(known, trees)
+            codes = [np.frombuffer(c, np.int64) for c in rows.column("codes").to_pylist()]
+            wanted = np.concatenate(codes)
+            at = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+            hit = known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
+            found = np.zeros(len(wanted), np.float32)
+            found[hit] = logs[at[hit]]
+            found[~hit] = log_probability(wanted[~hit], trees)
+            split = np.split(found, np.cumsum([len(c) for c in codes])[:-1])
+            yield pa.RecordBatch.from_pydict({"chunk": rows.column("chunk"), "codes": rows.column("codes"), "logs": pa.array([s.tobytes() for s in split], pa.binary())})
+
+    asked = texts.repartition(chunks, "chunk").mapInArrow(ask, "part long, chunk long, codes binary")
+    both = counts.unionByName(asked, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions(F.col("codes").isNotNull())
+    return both.mapInArrow(answer, "chunk long, codes binary, logs binary")
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,23 +328,38 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     common = F.col("n") >= max(1.0, n_all * FREQUENT_SHARE)
     frequent = words.filter(common).orderBy("word").toPandas()  # at most 1 / FREQUENT_SHARE rows
     end_count = words.filter(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    child, log_p = fit_tree(training)
-    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + SMOOTHING), child, log_p))
+    shared = spark.sparkContext.broadcast((frequent["word"].to_numpy(), np.log10(frequent["n"].to_numpy() + SMOOTHING)))
 
-    slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text")).withColumn("item", F.monotonically_increasing_id())
+    slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = slim.schema["doc_id"].dataType.simpleString()
+    chunks = (slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK_BYTES + 1
+    slim = slim.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
+    with shuffle_files_freed(spark):
+        runs = look_up_runs(slim.select("chunk", "text"), training, chunks).checkpoint()
+    slim = slim.withColumn("item", F.monotonically_increasing_id()).unionByName(runs, allowMissingColumns=True)
+    slim = slim.repartition(chunks, "chunk").sortWithinPartitions(F.col("codes").isNull())
+
+    def with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pd.Index, np.ndarray]]:
+        """Blocks of texts, with the sorted runs of their chunks and the log probabilities of these, which come first."""
+        held, codes, logs = [], None, None
+        for batch in batches:
+            found = batch.column("codes").is_valid()
+            rows = batch.filter(found)
+            held += zip(rows.column("codes").to_pylist(), rows.column("logs").to_pylist())
+            for block in text_blocks([batch.filter(pc.invert(found))], limit=1 << 20):
+                if codes is None:
+                    codes, at = np.unique(np.frombuffer(b"".join(c for c, _ in held), np.int64), return_index=True)
+                    logs = np.frombuffer(b"".join(p for _, p in held), np.float32)[at]
+                    held = []
+                    codes = pd.Index(codes)
+                yield block, codes, logs
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, logs, child, log_p = shared.value
-        for block in text_blocks(batches):
+        known, logs = shared.value
+        for block, runs, run_logs in with_runs(batches):
             data, at = utf8(block.column("text"))
-            x, moved = padded(data, at)
-            here = predicted(moved, len(x))
-            state = np.zeros(len(here), np.int64)
-            for k in range(1, DEPTH + 1):
-                state = child.ravel()[state * 256 + x[here - k]].astype(np.int64)
-            run = np.concatenate([[0], np.cumsum(log_p.ravel()[state * 256 + x[here]], dtype=np.float64)])
-            size = np.diff(at) + 1
+            code, size = byte_runs(block.column("text"))
+            run = np.concatenate([[0], np.cumsum(run_logs[runs.get_indexer(code)], dtype=np.float64)])
             upto = np.concatenate([[0], np.cumsum(size)])
             whole = np.diff(run[upto])
 

@@ -173,8 +173,13 @@ def test_toxicity_learns_words_and_reads_every_window():
 
 
 def test_context_tree_probabilities(docs):
-    child, log_p = context_tree.fit_tree(docs)
-    assert np.allclose((10.0 ** log_p.astype(float)).sum(1), 1, atol=1e-3)
+    counts = context_tree.context_counts(docs).toPandas()
+    code, n = counts["code"].to_numpy(), counts["n"].to_numpy()
+    near = context_tree.fit_near(context_tree.context_counts(docs).withColumn("part", F.lit(0)), 1)
+    contexts = np.r_[np.unique(code >> 8), 0x7A7A7A7A7A, 0xFFFFFFFFFF]  # the last two never occur
+    each = (contexts[:, None] << 8 | np.arange(256)).ravel()
+    log_p = context_tree.log_probability(each, context_tree.grow(code, n, near))
+    assert np.allclose((10.0**log_p).reshape(-1, 256).sum(1), 1, atol=1e-3)
     got = table(context_tree.score_texts(docs, docs)).dropna(subset="doc_id")
     counts = Counter(w for r in docs.collect() for w in [*WORD.findall((r.text or "").replace("O", "o")), ""])
     assert got.train_tokens.iloc[0] == sum(counts.values()) and (got.n_tokens == got.n_known).all()
@@ -239,3 +244,11 @@ def test_many_short_sets_are_compared_in_bounded_memory():
     assert ngram_join.linking_pairs(sets[:-1], sets[-1:] + sets[:-2], 85)[-1] == (8000, 8001)
     assert tracemalloc.get_traced_memory()[1] < 100 << 20
     tracemalloc.stop()
+
+
+def test_more_training_text_opens_more_contexts(spark):
+    rng = random.Random(3)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(20000)]
+    texts = spark.createDataFrame([(i, " ".join(words[i::100] * 8)) for i in range(100)], "doc_id long, text string")
+    got = context_tree.score_texts(texts, texts).agg(F.avg("bits_per_byte")).first()[0]
+    assert got < 3  # each word is told by its first letters, though none of them holds a ten-thousandth of the text
