@@ -7,22 +7,17 @@ of its own and is never cut.
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.session import checkpoint_root
 from moodlake.sources.tables import read_table
 
-# Functions of this subpackage travel to Python workers by value: executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules["moodlake.llm"])
-
 BLOCK_BYTES = 4 << 20
 
 #: Words are runs of bytes other than space and the controls tab to carriage return.
