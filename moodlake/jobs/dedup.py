@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from moodlake.functions.text import CleanOptions
 from moodlake.jobs.common import cleaned_arrivals, fetched, keyed_arrivals
 from moodlake.operators import dedup as D
-from moodlake.session import work_dir
-from moodlake.sources.ledger import append_batch, read_ledger
+from moodlake.session import checkpoint_root, work_dir
+from moodlake.sources.ledger import read_ledger, write_batch
 from moodlake.sources.tables import arrivals, read_table
 
 
@@ -40,10 +40,9 @@ def dedup_by_content(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_posts(spark: SparkSession, root: str) -> DataFrame:
     """The collector's greedy id-or-content rule over all arrivals, no ledger."""
-    keyed = keyed_arrivals(spark, root)
-    verdicts = D.dedup_verdicts(keyed)
-    ids = keyed.select("seq", "id")
-    return verdicts.join(ids, "seq").select("seq", "id", "hash", "kept", "reason")
+    checkpoint_root(spark)
+    keyed = keyed_arrivals(spark, root).select("seq", "id", "id_key", "hash").checkpoint()
+    return D.dedup_verdicts(keyed).select("seq", "id", "hash", "kept", "reason")
 
 
 def drop_seen(spark: SparkSession, root: str) -> DataFrame:
@@ -55,17 +54,17 @@ def drop_seen(spark: SparkSession, root: str) -> DataFrame:
 def kept_after_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Rows the greedy rule keeps when the ledger's keys count as kept before every row."""
     seen = read_table(spark, root, "seen_keys")
-    keyed = keyed_arrivals(spark, root)
+    checkpoint_root(spark)
+    keyed = keyed_arrivals(spark, root).select("seq", "id_key", "hash").checkpoint()
     return D.dedup_verdicts(keyed, seen).filter("kept")
 
 
 def mark_seen(spark: SparkSession, root: str) -> DataFrame:
     """Append the kept rows' new keys to a copy of the ledger as a new batch; returns the batch."""
     seen = read_table(spark, root, "seen_keys")
-    batch = D.mark_seen(seen, kept_after_ledger(spark, root))
+    number = D.next_batch_id(seen)
     out = work_dir(spark, "ledger")
-    # The ledger is partitioned by batch: appending a batch never rewrites older ones.
-    append_batch(batch, out)
+    write_batch(D.mark_seen(seen, kept_after_ledger(spark, root), number), out, number)
     return read_ledger(spark, out).select("kind", "key", "batch_id")
 
 

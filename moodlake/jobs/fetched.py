@@ -10,6 +10,7 @@ from moodlake.jobs.common import cleaned_arrivals, keyed_arrivals
 from moodlake.operators import dedup as D
 from moodlake.operators import history as H
 from moodlake.operators.ordered import connected_components
+from moodlake.session import checkpoint_root
 from moodlake.sources.tables import arrivals, read_table
 
 
@@ -111,9 +112,9 @@ def repost_components(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_ratio_by_community(spark: SparkSession, root: str) -> DataFrame:
     """Duplicate verdicts by reason per community (greedy rule, no ledger)."""
-    keyed = keyed_arrivals(spark, root)
-    verdicts = D.dedup_verdicts(keyed).join(keyed.select("seq", "subreddit"), "seq")
-    per = verdicts.groupBy(H.community_col().alias("community")).agg(
+    checkpoint_root(spark)
+    keyed = keyed_arrivals(spark, root).select("seq", "id_key", "hash", "subreddit").checkpoint()
+    per = D.dedup_verdicts(keyed).groupBy(H.community_col().alias("community")).agg(
         F.count("*").alias("rows"),
         F.count_if(F.col("reason") == "id").alias("dup_id"),
         F.count_if(F.col("reason") == "content").alias("dup_content"),

@@ -8,8 +8,9 @@ which rows block later ones depends on earlier verdicts.
 :func:`dedup_verdicts` computes the exact sequential answer in parallel rounds
 (greedy maximal matching, see Blelloch, Fineman and Shun, SPAA 2012):
 
-1. Collapse arrivals to distinct ``(id, hash)`` pairs with their first ``seq``;
-   a later arrival of a pair is always a duplicate of the first one.
+1. Name each id and each hash by the first ``seq`` that has it, so that the rounds
+   carry numbers.  Collapse arrivals to distinct pairs of these with their first
+   ``seq``; a later arrival of a pair is always a duplicate of the first one.
 2. Accept every live pair that has the smallest ``seq`` both for its id and for
    its hash.  Remove accepted pairs and every pair sharing a key with them.
 3. Repeat until nothing is live; each round is checkpointed to cut lineage.
@@ -21,11 +22,14 @@ landing in a single window partition.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.once import with_columns_once
 from moodlake.functions.text import content_hash_col
+from moodlake.session import checkpoint_root
 
 
 def id_key(id_col: Column) -> Column:
@@ -133,95 +137,43 @@ def compact_ledger(seen: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- the greedy rule
 
 
-def _pair_join(left: DataFrame, right: DataFrame, rid: str, rhash: str) -> DataFrame:
-    """Left join on (id_key, hash) where a null matches a null; drops the right key columns."""
-    cond = left["id_key"].eqNullSafe(right[rid]) & left["hash"].eqNullSafe(right[rhash])
-    return left.join(right, cond, "left").drop(rid, rhash)
-
+def _with_number(rows: DataFrame, key: str, number: str, seen: DataFrame | None, kind: str) -> DataFrame:
+    """Add ``number``, the first ``seq`` with the row's ``key``, and whether the ledger has the key.
 
-def _checkpoint(df: DataFrame, enabled: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if enabled else df
+    A row without the key gets a number of its own (below zero), so it matches no other.
+    """
+    firsts = rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("seq").alias("_first"))
+    if seen is None:
+        firsts = firsts.withColumn("_seen", F.lit(False))
+    else:
+        firsts = firsts.join(ledger_keys(seen, kind).select(F.col("key").alias(key), F.lit(True).alias("_seen")), key, "left")
+    joined = rows.join(firsts, key, "left")
+    seen_flag = F.coalesce("_seen", F.lit(False)).alias(f"{number}_seen")
+    return joined.select(*rows.columns, F.coalesce("_first", -F.col("seq") - 1).alias(number), seen_flag)
 
 
-def dedup_verdicts(
-    rows: DataFrame,
-    seen: DataFrame | None = None,
-    checkpoint: bool = True,
-) -> DataFrame:
-    """Verdicts of the greedy rule for ``rows(seq, id_key, hash)`` with ``seq`` unique.
+def dedup_verdicts(rows: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """Verdicts of the greedy rule for ``rows(seq, id_key, hash, ...)`` with ``seq`` unique and not negative.
 
-    Returns ``seq, id_key, hash, kept, reason`` with reason ``id`` or
-    ``content`` for duplicates (null when kept).  Keys recorded in ``seen``
-    count as kept before every row.
+    Returns the rows with ``kept`` and ``reason``: ``id`` or ``content`` for
+    duplicates, null when kept.  Keys recorded in ``seen`` count as kept before every
+    row.  ``rows`` is read several times, so pass a stored table or a checkpoint.
     """
-    base = rows.select("seq", "id_key", "hash")
-    keyed = base.filter(F.col("id_key").isNotNull() | F.col("hash").isNotNull())
-    pairs = keyed.groupBy("id_key", "hash").agg(F.min("seq").alias("first_seq"))
-
-    if seen is not None:
-        sid = ledger_keys(seen, "id").select(F.col("key").alias("id_key"), F.lit(True).alias("in_id_ledger"))
-        shash = ledger_keys(seen, "hash").select(F.col("key").alias("hash"), F.lit(True).alias("in_hash_ledger"))
-        pairs = pairs.join(sid, "id_key", "left").join(shash, "hash", "left")
-    else:
-        pairs = pairs.select("*", F.lit(None).cast("boolean").alias("in_id_ledger"), F.lit(None).cast("boolean").alias("in_hash_ledger"))
-    pairs = _checkpoint(
-        pairs.select(
-            "id_key",
-            "hash",
-            "first_seq",
-            F.coalesce("in_id_ledger", F.lit(False)).alias("in_id_ledger"),
-            F.coalesce("in_hash_ledger", F.lit(False)).alias("in_hash_ledger"),
-        ),
-        checkpoint,
-    )
-
-    live = pairs.filter(~F.col("in_id_ledger") & ~F.col("in_hash_ledger")).select("id_key", "hash", "first_seq")
-    accepted_parts: list[DataFrame] = []
+    checkpoint_root(rows.sparkSession)
+    numbered = _with_number(_with_number(rows, "id_key", "_i", seen, "id"), "hash", "_h", seen, "hash").checkpoint()
+    fresh = numbered.filter("NOT _i_seen AND NOT _h_seen")
+    live = fresh.groupBy("_i", "_h").agg(F.min("seq").alias("first")).checkpoint()
+    accepted = []
     while not live.isEmpty():  # each round settles the earliest live pair at least
-        min_id = live.filter(F.col("id_key").isNotNull()).groupBy("id_key").agg(F.min("first_seq").alias("_mid"))
-        min_hash = live.filter(F.col("hash").isNotNull()).groupBy("hash").agg(F.min("first_seq").alias("_mh"))
-        accepted = _checkpoint(
-            live.join(min_id, "id_key", "left")
-            .join(min_hash, "hash", "left")
-            .filter(
-                (F.col("_mid").isNull() | (F.col("first_seq") == F.col("_mid")))
-                & (F.col("_mh").isNull() | (F.col("first_seq") == F.col("_mh")))
-            )
-            .select("id_key", "hash", "first_seq"),
-            checkpoint,
-        )
-        accepted_parts.append(accepted)
-        live = _checkpoint(
-            live.join(accepted.select("id_key").filter(F.col("id_key").isNotNull()).distinct(), "id_key", "left_anti")
-            .join(accepted.select("hash").filter(F.col("hash").isNotNull()).distinct(), "hash", "left_anti"),
-            checkpoint,
-        )
-
-    spark = rows.sparkSession
-    if accepted_parts:
-        kept_pairs = accepted_parts[0]
-        for part in accepted_parts[1:]:
-            kept_pairs = kept_pairs.unionByName(part)
-    else:
-        kept_pairs = spark.createDataFrame([], "id_key string, hash string, first_seq long")
-
-    kept_by_id = kept_pairs.filter(F.col("id_key").isNotNull()).select("id_key", F.col("first_seq").alias("kept_id_seq"))
-    kept_seqs = kept_pairs.select(F.col("id_key").alias("_ki"), F.col("hash").alias("_kh"), F.col("first_seq").alias("kept_seq"))
-    verdict_pairs = (
-        _pair_join(pairs, kept_seqs, "_ki", "_kh")
-        .join(kept_by_id, "id_key", "left")
-        .select(F.col("id_key").alias("_vi"), F.col("hash").alias("_vh"), "in_id_ledger", "kept_seq", "kept_id_seq")
-    )
-    joined = _pair_join(base, verdict_pairs, "_vi", "_vh").select(
-        "seq", "id_key", "hash", "in_id_ledger", "kept_seq", "kept_id_seq"
-    )
-    keyless = F.col("id_key").isNull() & F.col("hash").isNull()
-    kept = keyless | F.coalesce(F.col("seq") == F.col("kept_seq"), F.lit(False))
-    by_id = F.coalesce(F.col("in_id_ledger"), F.lit(False)) | F.coalesce(F.col("kept_id_seq") < F.col("seq"), F.lit(False))
-    return joined.select(
-        "seq",
-        "id_key",
-        "hash",
-        kept.alias("kept"),
-        F.when(~kept, F.when(by_id, F.lit("id")).otherwise(F.lit("content"))).alias("reason"),
-    )
+        by_id = live.groupBy("_i").agg(F.min("first").alias("of_id"))
+        by_hash = live.groupBy("_h").agg(F.min("first").alias("of_hash"))
+        firsts = live.join(by_id, "_i").join(by_hash, "_h").filter("first = of_id AND first = of_hash")
+        accepted.append(firsts.select("_i", "_h", "first").checkpoint())
+        live = live.join(accepted[-1], "_i", "left_anti").join(accepted[-1], "_h", "left_anti").checkpoint()
+
+    # An id is kept once at most, so its number finds the kept row.
+    kept_ids = reduce(DataFrame.unionByName, accepted, live).select("_i", F.col("first").alias("_kept"))
+    judged = numbered.join(kept_ids, "_i", "left")
+    kept = F.coalesce(F.col("seq") == F.col("_kept"), F.lit(False))
+    by_id = F.col("_i_seen") | F.coalesce(F.col("_kept") < F.col("seq"), F.lit(False))
+    return judged.select(*rows.columns, kept.alias("kept"), F.when(~kept, F.when(by_id, "id").otherwise("content")).alias("reason"))

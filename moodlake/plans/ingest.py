@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodlake.functions.time import utc_part
@@ -54,15 +54,35 @@ def ingest(
     """Run the chain over ``submissions`` (one row per arrival ``seq``)."""
     events = to_events(watched(submissions, watchlist), query=query)
     keyed = D.with_keys(events).checkpoint()
-    found = D.dedup_verdicts(keyed.select("seq", "id_key", "hash"), ledger)
-    verdicts = found.join(keyed.select("seq", "ingest_ts"), "seq").checkpoint()  # the ledger, the outcomes and the sink all read it
+    found = D.dedup_verdicts(keyed.select("seq", "ingest_ts", "id_key", "hash"), ledger)
+    if ledger is not None:
+        found = _without_filed_again(found, ledger)
+    verdicts = found.checkpoint()  # the ledger, the outcomes and the sink all read it
     kept = keyed.join(verdicts.filter("kept").select("seq"), "seq", "left_semi").drop("emotion_prediction")
     return IngestResult(verdicts=verdicts, kept=enrich_emotion(kept, model))
 
 
+def _keyless() -> Column:
+    return F.col("id_key").isNull() & F.col("hash").isNull()
+
+
+def _without_filed_again(verdicts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Arrivals without id and text count as duplicates (``seq``) if an earlier run filed the same arrival."""
+    filed = D.ledger_keys(ledger, "seq").select(F.col("key").cast("long").alias("seq"))
+    again = verdicts.filter(_keyless()).join(filed, "seq", "left_semi").select("seq", F.lit(True).alias("_again"))
+    known = verdicts.join(again, "seq", "left")
+    return known.select(
+        *[c for c in verdicts.columns if c not in ("kept", "reason")],
+        (F.col("kept") & F.col("_again").isNull()).alias("kept"),
+        F.when(F.col("_again"), "seq").otherwise(F.col("reason")).alias("reason"),
+    )
+
+
 def ledger_batch(result: IngestResult, batch_id: int) -> DataFrame:
-    """Ledger rows of a run: the kept rows' keys, tagged with ``batch_id``."""
-    keys = D.kept_keys(result.verdicts.filter("kept"))
+    """Ledger rows of a run, tagged with ``batch_id``: the kept rows' ids and hashes, or ``seq`` where a row has neither."""
+    kept = result.verdicts.filter("kept")
+    arrivals = kept.filter(_keyless()).select(F.lit("seq").alias("kind"), F.col("seq").cast("string").alias("key"))
+    keys = D.kept_keys(kept).union(arrivals)
     return keys.select("kind", "key", F.lit(batch_id).cast("long").alias("batch_id")).select(
         *[f.name for f in LEDGER.fields]
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.time import utc_part
 from moodlake.schemas import EVENT_FIELDS
+from moodlake.sources.tables import folder_exists
 
 #: A day folder in a path, optionally followed by an hour folder, then the file name.
 DAY_FOLDERS = r"(?:^|/)(\d{4})/(\d{2})/(\d{2})/(?:\d{2}/)?[^/]+$"
@@ -80,17 +81,22 @@ def read_lake_lines(spark: SparkSession, root: str) -> DataFrame:
     return number_file_lines(scan_positions(raw))
 
 
-def filed_under(path: Column, day: str, hour: int | None = None) -> Column:
-    """Whether a file lies in the folder of ``day`` (``YYYY-MM-DD``), and of ``hour`` if given, in either layout."""
+def partition_folders(spark: SparkSession, root: str, day: str, hour: int | None = None) -> list[str]:
+    """The existing folders of one day (or hour) of a lake, in either layout; other days are not listed."""
     y, m, d = day.split("-")
-    plain_hour, named_hour = (r"(?:\d{2}/)?", r"(?:hour=\d+/)?") if hour is None else (f"{hour:02d}/", f"hour={hour}/")
-    return path.rlike(f"/(?:{y}/{m}/{d}/{plain_hour}|year={int(y)}/month={int(m)}/day={int(d)}/{named_hour})[^/]+$")
+    plain, named = f"{root}/{y}/{m}/{d}", f"{root}/year={int(y)}/month={int(m)}/day={int(d)}"
+    if hour is not None:
+        plain, named = f"{plain}/{hour:02d}", f"{named}/hour={hour}"
+    return [folder for folder in (plain, named) if folder_exists(spark, folder)]
 
 
 def read_partition(spark: SparkSession, root: str, day: str, hour: int | None = None) -> DataFrame:
-    """Lines filed under one day (or hour) of a lake root, in either layout; other files are not opened."""
-    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
-    return number_file_lines(scan_positions(raw.filter(filed_under(F.col("_metadata.file_path"), day, hour))))
+    """Lines filed under one day (or hour) of a lake root, in either layout; no rows for a day without events."""
+    folders = partition_folders(spark, root.rstrip("/"), day, hour)
+    if not folders:
+        return spark.createDataFrame([], "path string, line_no long, line string")
+    raw = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folders)
+    return number_file_lines(scan_positions(raw))
 
 
 def with_folders(events: DataFrame, partition_by: str = "date", ts_col: str = "ingest_ts") -> DataFrame:
@@ -105,9 +111,12 @@ def event_columns(df: DataFrame) -> list[str]:
     return [f.name for f in EVENT_FIELDS if f.name in df.columns]
 
 
-def write_events(events: DataFrame, root: str, partition_by: str = "date", ts_col: str = "ingest_ts") -> DataFrame:
+def write_events(events: DataFrame, root: str, partition_by: str = "date", ts_col: str = "ingest_ts", run: int | None = None) -> DataFrame:
     """Append ``events`` as JSON lines under folders of their arrival time.
 
+    With ``run``, the files lie in a folder ``run=N`` below these, and writing the same
+    run again replaces them.
+
     Nulls are written out and non-ASCII text is not escaped.  A rebalance on the
     folder columns keeps files per folder few while letting adaptive execution
     split a very busy day across tasks.  Returns the rows as filed (with the
@@ -116,7 +125,11 @@ def write_events(events: DataFrame, root: str, partition_by: str = "date", ts_co
     filed = with_folders(events, partition_by, ts_col)
     parts = PARTITIONINGS[partition_by]
     payload = filed.select(*event_columns(filed), *parts).hint("rebalance", *parts)
-    writer = payload.write.mode("append").partitionBy(*parts)
+    if run is None:
+        writer = payload.write.mode("append").partitionBy(*parts)
+    else:
+        slices = payload.withColumn("run", F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = slices.partitionBy(*parts, "run")
     for k, v in JSON_WRITE_OPTIONS.items():
         writer = writer.option(k, v)
     writer.json(root)

@@ -1,20 +1,21 @@
-"""The append-only dedup ledger: one Parquet partition per batch."""
+"""The dedup ledger: one Parquet folder per batch, each written as a whole."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.schemas import LEDGER
-from moodlake.sources.tables import folder_exists
+from moodlake.sources.tables import finished_slices
 
 
-def append_batch(batch: DataFrame, root: str) -> None:
-    """Append ledger rows under ``batch_id=`` folders; earlier batches are never rewritten."""
-    batch.select("kind", "key", "batch_id").write.mode("append").partitionBy("batch_id").parquet(root)
+def write_batch(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Record the keys of one batch; a repeated attempt replaces the batch, others stay."""
+    batch.select("kind", "key").write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
 def read_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """All recorded keys of a ledger folder (empty when nothing was written yet)."""
-    if not folder_exists(spark, root):
+    """All keys of the batches that were written to their end (no rows when there are none)."""
+    folders = [f"{root}/batch_id={n}" for n in finished_slices(spark, root, "batch_id")]
+    if not folders:
         return spark.createDataFrame([], LEDGER)
-    return spark.read.schema(LEDGER).parquet(root)
+    return spark.read.schema(LEDGER).option("basePath", root).parquet(*folders)

@@ -33,7 +33,24 @@ def arrivals(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists in the store it names; other errors are raised, not taken for an empty table."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    target, fs = _file_system(spark, path)
+    return fs.exists(target)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names directly under ``path``; none if it does not exist."""
+    target, fs = _file_system(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(target)] if fs.exists(target) else []
+
+
+def finished_slices(spark: SparkSession, root: str, name: str) -> list[int]:
+    """The numbers of the folders ``name=N`` under ``root`` whose write came to its end."""
+    numbers = [int(n.split("=")[1]) for n in folder_names(spark, root) if n.startswith(f"{name}=")]
+    return sorted(n for n in numbers if folder_exists(spark, f"{root}/{name}={n}/_SUCCESS"))

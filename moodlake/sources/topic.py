@@ -22,8 +22,12 @@ class TopicConfig:
     folder: str | None = None
 
 
-def deliver(messages: DataFrame, cfg: TopicConfig) -> None:
-    """Send ``key``/``value`` messages to the configured topic."""
+def deliver(messages: DataFrame, cfg: TopicConfig, run: int | None = None) -> None:
+    """Send ``key``/``value`` messages to the configured topic.
+
+    In a folder, the messages of a numbered ``run`` replace those of an earlier attempt;
+    a broker may get them again.
+    """
     payload = messages.select("key", "value")
     if cfg.servers:
         (
@@ -36,4 +40,8 @@ def deliver(messages: DataFrame, cfg: TopicConfig) -> None:
         return
     if not cfg.folder:
         raise ValueError("a topic needs bootstrap servers or a folder")
-    payload.write.mode("append").parquet(f"{cfg.folder.rstrip('/')}/{cfg.topic}")
+    folder = f"{cfg.folder.rstrip('/')}/{cfg.topic}"
+    if run is None:
+        payload.write.mode("append").parquet(folder)
+    else:
+        payload.write.mode("overwrite").parquet(f"{folder}/run={run}")
