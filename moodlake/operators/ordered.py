@@ -14,6 +14,17 @@ from pyspark.sql import functions as F
 from moodlake.session import checkpoint_root
 
 
+def in_sequence(df: DataFrame, *order: str) -> DataFrame:
+    """Add ``seq``, which increases along ``order`` (nulls first) but leaves gaps.
+
+    A range sort puts later rows in later tasks, so a row's number within its task
+    together with the task's own is enough.  The result is checkpointed: numbers are given once.
+    """
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ranged.select("*", F.monotonically_increasing_id().alias("seq")).checkpoint()
+
+
 def with_previous(
     df: DataFrame,
     group: list[str],
@@ -81,6 +92,12 @@ def exact_quantile_disc(df: DataFrame, group: str, value: str, q: float, name: s
     )
 
 
+def edge_digest(edges: DataFrame) -> tuple:
+    """A number that tells one set of edges ``u, v`` from another."""
+    parts = [F.sum(F.xxhash64("u", "v", F.lit(salt)).cast("decimal(20,0)")) for salt in (1, 2)]
+    return tuple(edges.agg(F.count("*"), *parts).first())
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node of its component.
 
@@ -93,6 +110,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v")).filter(F.col("u") != F.col("v"))
     e = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct().checkpoint(eager=True)
+    now = edge_digest(e)
     while True:
         # Large star: link every neighbour larger than u to the smallest of u's neighbourhood.
         m = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
@@ -106,13 +124,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = small.unionByName(m2.select("u", F.col("m").alias("v"))).filter(F.col("u") != F.col("v"))
         nxt = small.unionByName(small.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
         nxt = nxt.checkpoint(eager=True)
-        # Converged when the edge set no longer changes: one full outer join on (u, v).
-        flagged_new = nxt.withColumn("_new", F.lit(True))
-        flagged_old = e.withColumn("_old", F.lit(True))
-        diff = flagged_new.join(flagged_old, ["u", "v"], "full_outer").filter(F.col("_new").isNull() | F.col("_old").isNull())
-        changed = not diff.isEmpty()
-        e = nxt
-        if not changed:
+        # Converged when the edges stay the same: their number and two sums over their hashes.
+        e, before, now = nxt, now, edge_digest(nxt)
+        if now == before:
             break
     labels = e.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("component"))
     return labels.select(F.col("u").alias("node"), "component")

@@ -136,6 +136,14 @@ def write_events(events: DataFrame, root: str, partition_by: str = "date", ts_co
     return filed
 
 
+def write_lines(lines: DataFrame, root: str) -> None:
+    """File raw lines (``path, line``) unchanged under ``year=/month=/day=`` folders of the day in their path."""
+    day = day_of_path(F.col("path"))
+    parts = PARTITIONINGS["date"]
+    dated = lines.select("line", *[f(day).alias(p) for f, p in zip((F.year, F.month, F.dayofmonth), parts)])
+    dated.hint("rebalance", *parts).write.partitionBy(*parts).option("lineSep", "\n").text(root)
+
+
 def read_events(spark: SparkSession, root: str) -> DataFrame:
     """Typed events of every JSONL file under ``root``; bad or blank lines are skipped, never fatal."""
     from moodlake.operators.events import read_events as typed
