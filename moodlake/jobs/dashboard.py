@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodlake.operators import analytics as A
 from moodlake.operators.events import from_post_rows
+from moodlake.session import work_dir
 from moodlake.sources.tables import read_table
 
 
@@ -49,6 +50,24 @@ def dashboard_top_communities(spark: SparkSession, root: str) -> DataFrame:
     return A.dashboard_top_communities(_posts(spark, root), 500, 8)
 
 
+def dashboard_page(spark: SparkSession, root: str) -> DataFrame:
+    """All figures of the dashboard for both sort orders; the feed of each is written beside them."""
+    posts, out = _posts(spark, root), work_dir(spark, "dashboard-page")
+    for sort, ascending in (("desc", False), ("asc", True)):
+        A.post_feed(posts, 10, ascending).write.parquet(f"{out}/feed/sort={sort}")
+    return A.dashboard_page(posts)
+
+
+def hourly_emotion_by_community(spark: SparkSession, root: str) -> DataFrame:
+    """The emotion mix of each community's posts, hour by hour."""
+    return A.hourly_emotion_by_community(_posts(spark, root))
+
+
+def emotion_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty words that set each emotion's posts apart from all others."""
+    return A.emotion_keywords(_posts(spark, root))
+
+
 def top_posts_per_community(spark: SparkSession, root: str) -> DataFrame:
     return A.top_posts_per_community(_posts(spark, root), 3)
 

@@ -7,13 +7,17 @@ stay as they are.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.operators import upkeep as U
+from moodlake.operators.dedup import next_batch_id
+from moodlake.operators.emotion import EmotionModel
 from moodlake.session import work_dir
 from moodlake.sources.lake import write_lines
+from moodlake.sources.ledger import write_batch
 from moodlake.sources.tables import arrivals, read_table
 
 log = logging.getLogger("moodlake.upkeep")
@@ -54,3 +58,25 @@ def purge_removed_posts(spark: SparkSession, root: str) -> DataFrame:
     posts.join(removed.withColumnRenamed("id", "post_id"), "post_id", "left_anti").select(*posts.columns).write.parquet(f"{out}/posts")
     write_lines(lines.filter("gone IS NULL"), f"{out}/lake")
     return found
+
+
+def rescore_posts(spark: SparkSession, root: str, model: Callable[[], EmotionModel] | None = None) -> DataFrame:
+    """Old and new prediction of every post, after scoring the whole table anew with ``model`` (default: the lexicon)."""
+    out = work_dir(spark, "rescored-posts")
+    U.rescore_posts(read_table(spark, root, "posts"), model).write.parquet(f"{out}/posts")
+    posts = spark.read.parquet(f"{out}/posts")
+    posts.groupBy("old_label", "emotion_label").agg(F.count("*").alias("posts")).write.parquet(f"{out}/moved")
+    changed = ~F.col("old_label").eqNullSafe(F.col("emotion_label"))
+    return posts.select("post_id", "old_label", "old_score", "emotion_label", "emotion_score", changed.alias("changed"))
+
+
+def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of stored posts that the dedup ledger lacks, recorded as its next batch."""
+    seen = read_table(spark, root, "seen_keys")
+    batch = max(1, next_batch_id(seen))
+    out = work_dir(spark, "repaired-ledger")
+    missing = U.missing_keys(read_table(spark, root, "event_lines"), read_table(spark, root, "posts"), seen)
+    missing.write.parquet(f"{out}/missing")
+    found = spark.read.parquet(f"{out}/missing")
+    write_batch(found, f"{out}/ledger", batch)
+    return found.select("kind", "key", F.lit(batch).cast("long").alias("batch_id"), "in_lake", "in_posts")

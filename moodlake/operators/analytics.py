@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodlake.functions import jsonfields as J
-from moodlake.functions.time import iso_to_timestamp, utc_date, utc_hhmm, utc_hour
+from moodlake.functions.text import tokens_col
+from moodlake.functions.time import iso_to_timestamp, utc_date, utc_hhmm, utc_hour, utc_hour_start
+from moodlake.operators.history import top_k_per_group
 from moodlake.schemas import COUNTED_EMOTIONS, EMOTIONS
 
 
@@ -45,9 +47,9 @@ def recent_posts(posts: DataFrame, n: int = 500, ascending: bool = False) -> Dat
     return _rank_small(top, ts, F.col("post_id").asc())
 
 
-def post_feed(posts: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` newest posts as the live feed shows them."""
-    top = recent_posts(posts, n)
+def post_feed(posts: DataFrame, n: int = 10, ascending: bool = False) -> DataFrame:
+    """The ``n`` newest (or oldest) posts as the live feed shows them."""
+    top = recent_posts(posts, n, ascending)
     return top.select(
         "rank",
         "post_id",
@@ -126,6 +128,64 @@ def dashboard_top_communities(posts: DataFrame, n: int = 500, k: int = 8) -> Dat
     )
 
 
+def dashboard_page(posts: DataFrame, n: int = 500, k: int = 8) -> DataFrame:
+    """Every figure of the dashboard, for the newest (``desc``) and for the oldest (``asc``) ``n`` posts.
+
+    Panels are ``headline``, ``emotion`` and ``community``; ties go to the group whose first
+    post comes earlier in the slice.
+    """
+    newest, oldest = (_page(recent_posts(posts, n, ascending), k) for ascending in (False, True))
+    return newest.select(F.lit("desc").alias("sort"), "*").unionByName(oldest.select(F.lit("asc").alias("sort"), "*"))
+
+
+def _page(slice_: DataFrame, k: int) -> DataFrame:
+    shown = slice_.select("rank", "emotion_label", raw_subreddit(F.col("raw_data")).alias("community"))
+    nothing = [F.lit(None).cast("long").alias(e) for e in COUNTED_EMOTIONS]
+
+    def panel(name: str, group: str, *figures: Column) -> DataFrame:
+        groups = shown.groupBy(F.col(group).alias("name")).agg(F.count("*").alias("value"), F.min("rank").alias("_first"), *figures)
+        ranked = _rank_small(groups, F.col("value").desc(), F.col("_first"))
+        return ranked.select(F.lit(name).alias("panel"), "rank", "name", "value", *(COUNTED_EMOTIONS if figures else nothing))
+
+    emotions = panel("emotion", "emotion_label")
+    communities = panel("community", "community", *emotion_counts(F.col("emotion_label"))).filter(F.col("rank") <= k)
+    counts = shown.agg(F.count("*").alias("total"), F.count_distinct("community").alias("communities"))
+    cards = counts.select(F.stack(F.lit(2), F.lit(1), F.lit("total"), "total", F.lit(2), F.lit("communities"), "communities").alias("rank", "name", "value"))
+    first = emotions.agg(F.coalesce(F.min_by("name", "rank"), F.lit("N/A")).alias("name"), F.coalesce(F.min_by("value", "rank"), F.lit(0)).alias("value"))
+    headline = cards.unionByName(first.select(F.lit(3).alias("rank"), "name", "value"))
+    return emotions.unionByName(communities).unionByName(headline.select(F.lit("headline").alias("panel"), "*", *nothing))
+
+
+def hourly_emotion_by_community(posts: DataFrame) -> DataFrame:
+    """Posts per (lowercased community, UTC hour of arrival, label) and the label's share of that hour."""
+    hourly = posts.groupBy(F.lower("subreddit").alias("community"), utc_hour_start(F.col("created_at")).alias("hour"), "emotion_label")
+    counts = hourly.agg(F.count("*").alias("posts"))
+    return counts.withColumn("share", F.col("posts") / F.sum("posts").over(Window.partitionBy("community", "hour")))
+
+
+def emotion_keywords(posts: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words whose share of a label's posts exceeds their share of all other posts most.
+
+    Words are counted once a post.  Only counts per word and label are compared, so the
+    other labels' posts are never gone through again.
+    """
+    sizes = posts.groupBy("emotion_label").agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("others", F.sum("size").over(Window.partitionBy()) - F.col("size"))  # one row a label
+    words = posts.select("emotion_label", F.explode(F.array_distinct(tokens_col(F.lower("text")))).alias("word"))
+    counts = words.groupBy("word", "emotion_label").agg(F.count("*").alias("posts"))
+    elsewhere = F.sum("posts").over(Window.partitionBy("word")) - F.col("posts")
+    shares = counts.withColumn("elsewhere", elsewhere).join(sizes, "emotion_label").select(
+        "emotion_label",
+        "word",
+        "posts",
+        (F.col("posts") / F.col("size")).alias("share"),
+        F.when(F.col("others") > 0, F.try_divide("elsewhere", "others")).otherwise(0.0).alias("other_share"),
+    )
+    leading = shares.withColumn("lead", F.round(F.col("share") - F.col("other_share"), 9)).filter("lead > 0")
+    top = top_k_per_group(leading, ["emotion_label"], [F.col("lead").desc(), F.col("word")], k)
+    return top.select("emotion_label", "rank", "word", "posts", "share", "other_share", "lead")
+
+
 def top_posts_per_community(posts: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest-scoring posts of each community (case variants merged)."""
     scored = posts.filter(F.col("engagement_score").isNotNull()).withColumn("community", F.lower("subreddit"))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.functions import jsonfields as J
 from moodlake.functions.once import with_columns_once
 from moodlake.functions.text import strip_ws_col
-from moodlake.operators.dedup import dedup_verdicts, with_keys
+from moodlake.operators.dedup import dedup_verdicts, kept_keys, with_keys
+from moodlake.operators.emotion import EmotionModel, enrich_emotion
 from moodlake.operators.events import parse_event_lines
 from moodlake.operators.ordered import in_sequence
 from moodlake.schemas import POST_COLUMNS
@@ -43,18 +46,20 @@ def latest_engagement(submissions: DataFrame) -> DataFrame:
     return submissions.filter("id IS NOT NULL").groupBy("id").agg(newest("score").alias("score"), newest("num_comments").alias("num_comments"))
 
 
+def with_entries(event: Column, path: str, entries: Column) -> Column:
+    """The object at ``path`` of a parsed event as a map, with ``entries`` in place of its own of the same name."""
+    old = F.map_filter(F.try_variant_get(event, path, "map<string,variant>"), lambda k, _: ~F.array_contains(F.map_keys(entries), k))
+    return F.coalesce(F.map_concat(old, entries), entries)
+
+
 def with_counts(raw_data: Column, event: Column, score: Column, comments: Column) -> Column:
     """``raw_data`` with new engagement counts where they are given; all else in it keeps its value."""
     new = {"score": score, "num_comments": comments}
     same = [c.isNull() | J.get_long(event, f"$.engagement.{name}").eqNullSafe(c) for name, c in new.items()]
     counts = F.map_filter(F.create_map(*[x for name, c in new.items() for x in (F.lit(name), c.cast("long").cast("variant"))]), lambda _, v: v.isNotNull())
 
-    def replaced(old: Column, entries: Column) -> Column:
-        kept = F.map_filter(old, lambda k, _: ~F.array_contains(F.map_keys(entries), k))
-        return F.coalesce(F.map_concat(kept, entries), entries)
-
-    engagement = replaced(F.try_variant_get(event, "$.engagement", "map<string,variant>"), counts)
-    whole = replaced(F.try_variant_get(event, "$", "map<string,variant>"), F.create_map(F.lit("engagement"), F.to_variant_object(engagement)))
+    engagement = with_entries(event, "$.engagement", counts)
+    whole = with_entries(event, "$", F.create_map(F.lit("engagement"), F.to_variant_object(engagement)))
     return F.when(same[0] & same[1], raw_data).otherwise(F.to_json(whole))
 
 
@@ -75,6 +80,40 @@ def refresh_engagement(posts: DataFrame, submissions: DataFrame) -> DataFrame:
     return joined.select(*[fresh[c].alias(c) if c in fresh else c for c in POST_COLUMNS], changed.alias("changed"))
 
 
+# --------------------------------------------------------------------------- scoring anew
+
+
+def rescore_posts(posts: DataFrame, model: Callable[[], EmotionModel] | None = None) -> DataFrame:
+    """The post table with every text scored anew, and ``old_label`` and ``old_score``.
+
+    ``raw_data`` takes the new prediction too.  A post that the model fails on keeps its own.
+    """
+    old = posts.select("*", F.col("emotion_label").alias("old_label"), F.col("emotion_score").alias("old_score"))
+    scored = J.with_parsed(enrich_emotion(old, model), F.try_parse_json("raw_data"), "_v")
+    new = F.col("emotion_prediction")
+    raw = F.to_json(with_entries(F.col("_v"), "$", F.create_map(F.lit("emotion_prediction"), F.to_variant_object(new))))
+    done = new["label"].isNotNull()
+    fresh = {
+        "emotion_label": F.when(done, new["label"]).otherwise(F.col("old_label")),
+        "emotion_score": F.when(done, new["score"]).otherwise(F.col("old_score")),
+        "raw_data": F.when(done, raw).otherwise(F.col("raw_data")),
+    }
+    return scored.select(*[fresh[c].alias(c) if c in fresh else c for c in POST_COLUMNS], "old_label", "old_score")
+
+
+# --------------------------------------------------------------------------- the ledger
+
+
+def missing_keys(lines: DataFrame, posts: DataFrame, seen: DataFrame) -> DataFrame:
+    """Keys of stored posts that the ledger lacks: ``kind, key, in_lake, in_posts``."""
+    lake = with_keys(parse_event_lines(lines).select("id", "text"))
+    table = with_keys(posts.select(F.col("post_id").alias("id"), "text"))
+    places = [(lake, True), (table, False)]
+    found = [kept_keys(rows).select("kind", "key", F.lit(here).alias("lake"), F.lit(not here).alias("posts")) for rows, here in places]
+    stored = found[0].union(found[1]).groupBy("kind", "key").agg(F.bool_or("lake").alias("in_lake"), F.bool_or("posts").alias("in_posts"))
+    return stored.join(seen.select("kind", "key"), ["kind", "key"], "left_anti")
+
+
 # --------------------------------------------------------------------------- removed posts
 
 

@@ -8,9 +8,9 @@ import duckdb
 import pytest
 
 from helpers import assert_same_rows
-from moodlake.jobs import dashboard, dedup, fetched, lake, ops, sql
+from moodlake.jobs import dashboard, dedup, fetched, lake, ops, sql, upkeep
 
-JOB_MODULES = [dashboard, dedup, fetched, lake, ops]
+JOB_MODULES = [dashboard, dedup, fetched, lake, ops, upkeep]
 
 
 def job(name: str):

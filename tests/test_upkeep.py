@@ -111,3 +111,30 @@ def test_only_folders_with_removed_posts_are_written_anew(spark, tmp_path, remov
     assert changed == (2 if "a" in removed else 0)
     assert {day: sorted(stored(day).split(b"\n")) for day in files} == {day: sorted(text.split(b"\n")) for day, text in whole.items()}
     assert (tmp_path / "year=2024" / "month=3" / "day=3" / "part.txt").exists()
+
+
+def test_the_ledger_gets_back_the_keys_of_stored_posts(spark, sf001):
+    found = {}
+    events = (event(r.line) for r in rows(spark, sf001, "event_lines"))
+    stored = [("lake", text_of(e, "id"), text_of(e, "text")) for e in events if e is not None]
+    stored += [("posts", r.post_id, r.text) for r in rows(spark, sf001, "posts")]
+    for place, post_id, text in stored:
+        for key in (("id", post_id), ("hash", content_hash(text))):
+            if key[1]:
+                found.setdefault(key, set()).add(place)
+    seen = rows(spark, sf001, "seen_keys")
+    known, batch = {(r.kind, r.key) for r in seen}, 1 + max(r.batch_id for r in seen)
+    got = J.repair_ledger(spark, sf001).collect()
+    assert {(r.kind, r.key): (r.in_lake, r.in_posts, r.batch_id) for r in got} == {
+        key: ("lake" in places, "posts" in places, batch) for key, places in found.items() if key not in known
+    }
+    assert len(got) == len({(r.kind, r.key) for r in got}) > 0
+
+
+def test_new_predictions_reach_the_stored_event(spark, sf001):
+    posts = spark.read.parquet(f"{sf001}/posts.parquet").limit(50)
+    for r in U.rescore_posts(posts).collect():
+        prediction = json.loads(r.raw_data)["emotion_prediction"]
+        assert (prediction["label"], prediction["score"]) == (r.emotion_label, pytest.approx(r.emotion_score))
+    again = U.rescore_posts(U.rescore_posts(posts).drop("old_label", "old_score"))
+    assert again.filter("old_label <> emotion_label").count() == 0
