@@ -34,30 +34,9 @@ def watchlist_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def community_share_shift(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Share of newly seen posts per community in the last ``days`` days versus the ``days`` before."""
-    first = H.first_arrivals(_arrivals(spark, root)).withColumn("day", utc_date(F.col("ingest_ts")))
-    end = read_table(spark, root, "fetched_posts").agg(utc_date(F.max("ingest_ts"))).first()[0]
-    if end is None:
-        return first.select(
-            "community", *[F.lit(None).cast(t).alias(c) for c, t in
-                           [("recent", "long"), ("prior", "long"), ("recent_share", "double"), ("prior_share", "double"), ("shift", "double")]]
-        ).limit(0)
-    age = F.datediff(F.lit(end), F.col("day"))
-    windowed = first.select(
-        "community",
-        (age.between(0, days - 1)).alias("is_recent"),
-        (age.between(days, 2 * days - 1)).alias("is_prior"),
-    ).filter(F.col("is_recent") | F.col("is_prior"))
-    per = windowed.groupBy("community").agg(
-        F.count_if("is_recent").alias("recent"), F.count_if("is_prior").alias("prior")
-    )
-    totals = windowed.agg(F.count_if("is_recent").alias("tr"), F.count_if("is_prior").alias("tp")).first()
-    tr, tp = totals["tr"], totals["tp"]
-    rs = F.col("recent") / F.lit(tr) if tr else F.lit(0.0)
-    ps = F.col("prior") / F.lit(tp) if tp else F.lit(0.0)
-    return per.select(
-        "community", "recent", "prior", rs.cast("double").alias("recent_share"), ps.cast("double").alias("prior_share"),
-        (rs - ps).cast("double").alias("shift"),
-    )
+    polls = read_table(spark, root, "fetched_posts")
+    daily = H.first_arrivals(_arrivals(spark, root)).select("community", utc_date(F.col("ingest_ts")).alias("day"), F.lit(1).alias("posts"))
+    return H.share_shift(daily, polls.agg(utc_date(F.max("ingest_ts"))).first()[0], days)
 
 
 def _latest_posts(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:

@@ -9,6 +9,8 @@ and never gathered into one.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,22 @@ def watched_communities(watchlist: DataFrame) -> DataFrame:
     )
 
 
+def share_shift(daily: DataFrame, end: dt.date, days: int = 7) -> DataFrame:
+    """Each community's share of new posts in the ``days`` days up to ``end``, against the ``days`` before.
+
+    ``daily`` has ``community, day, posts``; a community may have several rows a day.
+    """
+    age = F.datediff(F.lit(end), F.col("day"))
+
+    def part(first: int) -> Column:
+        return F.coalesce(F.sum(F.when(age.between(first, first + days - 1), F.col("posts"))), F.lit(0))
+
+    counts = daily.filter(age.between(0, 2 * days - 1)).groupBy("community").agg(part(0).alias("recent"), part(days).alias("prior"))
+    everyone = Window.partitionBy()  # one row a community
+    shares = [F.coalesce(F.try_divide(c, F.sum(c).over(everyone)), F.lit(0.0)).alias(f"{c}_share") for c in ("recent", "prior")]
+    return counts.select("community", "recent", "prior", *shares).withColumn("shift", F.col("recent_share") - F.col("prior_share"))
+
+
 def watchlist_coverage(arrivals: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Per watched community: fetched rows, distinct ids and the latest arrival."""
     per = arrivals.groupBy(community_col().alias("community")).agg(

@@ -31,7 +31,7 @@ from moodlake.operators import analytics as A
 from moodlake.operators import dedup as D
 from moodlake.operators import events as E
 from moodlake.operators.backfill import upsert
-from moodlake.operators.history import community_col, non_empty_id
+from moodlake.operators.history import community_col, non_empty_id, share_shift
 from moodlake.plans import ingest as P
 from moodlake.schemas import POST_COLUMNS
 from moodlake.sources.lake import JSON_WRITE_OPTIONS, event_columns, number_file_lines, with_folders
@@ -118,13 +118,15 @@ def batch_base(spark: SparkSession, paths: StreamPaths) -> int:
     return base
 
 
-def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], paths: StreamPaths, available_now: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], paths: StreamPaths, available_now: bool, output: str = "append"
+) -> StreamingQuery:
     base = batch_base(stream.sparkSession, paths)
 
     def numbered(batch: DataFrame, micro_batch_id: int) -> None:
         handler(batch, base + micro_batch_id)
 
-    writer = stream.writeStream.foreachBatch(numbered).option("checkpointLocation", paths.checkpoint)
+    writer = stream.writeStream.outputMode(output).foreachBatch(numbered).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -368,6 +370,39 @@ def late_posts(spark: SparkSession, paths: StreamPaths, late_after: float = 8640
     )
 
 
+# --------------------------------------------------------------------------- trending communities
+
+
+def start_share_shift(submissions: DataFrame, paths: StreamPaths, days: int = 7, available_now: bool = True) -> StreamingQuery:
+    """Keep ``shift`` current: each community's share of new posts in the last ``days`` days and in those before.
+
+    Spark's state store holds the first arrival of every id, for ever, and hands each
+    batch only the ids that it touched.  As arrivals come in order, an id is new if its first
+    arrival lies behind all earlier batches; rows delivered again change nothing.  New
+    posts are filed by day, and the shares are taken from the days they need.
+    """
+    first = F.min(F.struct("seq", utc_date(F.col("ingest_ts")).alias("day"), community_col().alias("community")))
+    ids = submissions.groupBy(F.when(non_empty_id(), F.col("id")).alias("id"))
+    state = ids.agg(first.alias("first"), F.max("seq").alias("seq"), F.max("ingest_ts").alias("latest"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = batch.checkpoint()
+        clock = read_batches(spark, paths.table("reached"), "seq bigint, day date", before=batch_id).agg(F.max("seq"), F.max("day")).first()
+        now = touched.agg(F.max("seq"), utc_date(F.max("latest"))).first()
+        seq, end = (max((x for x in pair if x is not None), default=None) for pair in zip(clock, now))
+        if seq is None:
+            return
+        new = touched.filter("id IS NOT NULL").select("first.*")
+        new = new if clock[0] is None else new.filter(F.col("seq") > clock[0])
+        write_batch(new.groupBy("community", "day").agg(F.count("*").alias("posts")), paths.table("new"), batch_id, ["day"])
+        write_batch(spark.createDataFrame([(seq, end)], "seq bigint, day date"), paths.table("reached"), batch_id)
+        daily = read_batches(spark, paths.table("new"), "community string, posts bigint, day date").filter(F.col(BATCH) <= batch_id)
+        share_shift(daily, end, days).write.mode("overwrite").parquet(paths.table("shift"))
+
+    return _start(state, handle, paths, available_now, output="update")
+
+
 # --------------------------------------------------------------------------- lake files
 
 

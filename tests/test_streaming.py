@@ -50,3 +50,17 @@ def test_a_post_without_keys_is_filed_once(spark, tmp_path):
     chunks = [[keyless, post(2, at(0), "a", "some text")], [keyless, post(3, at(1), "b", "other text")]]
     paths = stream_chunks(spark, tmp_path, chunks, COLUMNS, lambda s, p: S.start_ingest(s, watch, p))
     assert sorted(r.seq for r in S.filed_rows(spark, paths).collect()) == [1, 2, 3]
+
+
+def test_share_shift_follows_first_arrivals(spark, tmp_path):
+    def on(day):
+        return dt.datetime(2024, 3, day, 12)
+
+    first = [post(1, on(1), "a", "x"), post(2, on(9), "b", "y"), post(3, on(9), "c", "z", "Dogs"), post(4, on(9), None, "no id")]
+    # The second chunk repeats rows, polls a known post in another community and brings a post twice; the third only moves the date.
+    second = [*first[:2], post(5, on(10), "a", "x", "Dogs"), post(6, on(10), "d", "v", "DOGS"), post(7, on(11), "d", "v", "Birds")]
+    chunks = [first, second, [post(8, on(16), "", "empty id")]]
+    paths = stream_chunks(spark, tmp_path, chunks, COLUMNS, S.start_share_shift)
+    got = {r.community: tuple(r)[1:] for r in spark.read.parquet(paths.table("shift")).collect()}
+    # Of 3 to 16 March: a came before; b and c on the 9th, d on the 10th.
+    assert got == {"cats": (0, 1, 0.0, 0.5, -0.5), "dogs": (1, 1, 1.0, 0.5, 0.5)}
