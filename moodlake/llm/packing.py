@@ -28,6 +28,7 @@ END_ID = 1
 #: Items packed at a time; bounds a task's memory.
 LOT = 200_000
 FAN_IN = 8
+#: Words after which a worker's newer dictionary counts as full.
 KNOWN_WORDS = 400_000
 
 #: Letters whose lower case is the same everywhere, with the marks that often follow a word.
@@ -45,39 +46,54 @@ class WordIds:
     """Token ids of words, packed as little-endian 32-bit integers.
 
     The vocabulary never joins words across white space, so a text's ids are
-    those of its words in turn.  ``known`` remembers words already seen.
+    those of its words in turn.  ``known`` remembers words in two dictionaries: when
+    the newer one is full it becomes the older, from which words in use come back,
+    so common words stay and memory is bounded.
     """
 
-    def __init__(self, vocabulary: str, known: dict[bytes, bytes]):
+    def __init__(self, vocabulary: str, known: list[dict[bytes, bytes]]):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.model = self.tokenizer.model
+        self.tokenize = self.tokenizer.model.tokenize
         self.letters = byte_letters()
         self.known = known
+        self.marks = {mark: self.plain(mark) for mark in (b".", b",")}
 
-    def plain(self, word: str) -> bytes:
-        key = word.encode()
-        ids = self.known.get(key)
+    def plain(self, word: bytes) -> bytes:
+        """Ids of lower-case letters alone, or of one mark."""
+        new, old = self.known
+        ids = new.get(word) or old.get(word)
         if ids is None:
-            tokens = self.model.tokenize("".join(map(self.letters.__getitem__, key)))
-            ids = self.known[key] = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+            tokens = self.tokenize(word.decode() if word.isascii() else "".join([self.letters[b] for b in word]))
+            ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        new[word] = ids
         return ids
 
-    def new(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        simple = PLAIN.fullmatch(text)
-        if simple and unicodedata.is_normalized("NFC", text):
-            ids = self.plain(simple[1].lower()) + (self.plain(simple[2]) if simple[2] else b"")
-        else:
-            found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = struct.pack(f"<{len(found)}I", *found)
-        self.known[word] = ids
+    def learn(self, word: bytes) -> bytes:
+        new, old = self.known
+        ids = old.get(word)
+        if ids is None:
+            lower = word.lower()
+            mark = self.marks.get(lower[-1:], b"")
+            letters = lower[:-1] if mark else lower
+            if letters.isalpha():  # of bytes, only A to Z are
+                ids = self.plain(letters) + mark
+            else:
+                ids = self.other(word.decode("utf-8", "replace"))
+        new[word] = ids
         return ids
 
+    def other(self, word: str) -> bytes:
+        simple = PLAIN.fullmatch(word)
+        if simple and unicodedata.is_normalized("NFC", word):
+            return self.plain(simple[1].lower().encode()) + self.marks.get(simple[2].encode(), b"")
+        found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
     def __call__(self, text: bytes) -> bytes:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        get, new = self.known.get, self.new
-        return b"".join([get(w) or new(w) for w in text.split()])
+        if len(self.known[0]) > KNOWN_WORDS:
+            self.known[:] = {}, self.known[0]
+        get, learn = self.known[0].get, self.learn
+        return b"".join([get(w) or learn(w) for w in text.split()])
 
 
 def token_pieces(
@@ -90,7 +106,7 @@ def token_pieces(
     content of a tokenizer file.  Null text counts as empty: one piece with the
     end alone.  Repeated rows and null ids give pieces of their own.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary, "known": {}})  # a worker keeps its words from task to task
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary, "known": [{}, {}]})  # a worker keeps its words from task to task
     slim = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("string").alias("text"))
     kind = slim.schema["doc_id"].dataType.simpleString()
 
