@@ -15,6 +15,8 @@ each chunk of texts asks once for every run of bytes that it holds.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -263,6 +265,16 @@ def fit_near(counts: DataFrame, parts: int) -> list[Mixed]:
     return near_tree(Level(rows["key"].to_numpy(np.int64), rows[SUMS].to_numpy(float)))
 
 
+def chunk_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of ``batches``, which come sorted by chunk, in slices of one chunk each."""
+    for batch in batches:
+        own = batch.column("chunk").to_numpy()
+        cuts = np.flatnonzero(np.diff(own)) + 1
+        for a, b in zip([0, *cuts], [*cuts, len(own)]):
+            if b > a:
+                yield int(own[a]), batch.slice(a, b - a)
+
+
 def look_up_runs(texts: DataFrame, training: DataFrame, chunks: int) -> DataFrame:
     """``chunk, codes, logs``: the log10 probability of every run of bytes in the texts of each chunk (columns ``chunk, text``)."""
     counts = context_counts(training).checkpoint()
@@ -271,13 +283,9 @@ def look_up_runs(texts: DataFrame, training: DataFrame, chunks: int) -> DataFram
     near = texts.sparkSession.sparkContext.broadcast(fit_near(counts, parts))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {}
-        for block in text_blocks(batches, limit=1 << 20):
-            own = block.column("chunk").to_numpy()
-            for chunk in np.unique(own):
-                held.setdefault(int(chunk), []).append(pd.unique(byte_runs(block.filter(pa.array(own == chunk)).column("text"))[0]))
-        for chunk, found in held.items():
-            code = np.unique(np.concatenate(found))
+        for chunk, slices in groupby(chunk_slices(batches), itemgetter(0)):
+            blocks = text_blocks((rows for _, rows in slices), limit=1 << 20)
+            code = np.unique(np.concatenate([pd.unique(byte_runs(block.column("text"))[0]) for block in blocks]))
             part = part_of(code, parts)
             order = np.argsort(part, kind="stable")
             which, start = np.unique(part[order], return_index=True)
@@ -308,7 +316,7 @@ def look_up_runs(texts: DataFrame, training: DataFrame, chunks: int) -> DataFram
             split = np.split(found, np.cumsum([len(c) for c in codes])[:-1])
             yield pa.RecordBatch.from_pydict({"chunk": rows.column("chunk"), "codes": rows.column("codes"), "logs": pa.array([s.tobytes() for s in split], pa.binary())})
 
-    asked = texts.repartition(chunks, "chunk").mapInArrow(ask, "part long, chunk long, codes binary")
+    asked = texts.repartition(chunks, "chunk").sortWithinPartitions("chunk").mapInArrow(ask, "part long, chunk long, codes binary")
     both = counts.unionByName(asked, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions(F.col("codes").isNotNull())
     return both.mapInArrow(answer, "chunk long, codes binary, logs binary")
 
@@ -337,22 +345,23 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     with shuffle_files_freed(spark):
         runs = look_up_runs(slim.select("chunk", "text"), training, chunks).checkpoint()
     slim = slim.withColumn("item", F.monotonically_increasing_id()).unionByName(runs, allowMissingColumns=True)
-    slim = slim.repartition(chunks, "chunk").sortWithinPartitions(F.col("codes").isNull())
+    slim = slim.repartition(chunks, "chunk").sortWithinPartitions("chunk", F.col("codes").isNull())
 
     def with_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pd.Index, np.ndarray]]:
         """Blocks of texts, with the sorted runs of their chunks and the log probabilities of these, which come first."""
-        held, codes, logs = [], None, None
-        for batch in batches:
-            found = batch.column("codes").is_valid()
-            rows = batch.filter(found)
-            held += zip(rows.column("codes").to_pylist(), rows.column("logs").to_pylist())
-            for block in text_blocks([batch.filter(pc.invert(found))], limit=1 << 20):
-                if codes is None:
-                    codes, at = np.unique(np.frombuffer(b"".join(c for c, _ in held), np.int64), return_index=True)
-                    logs = np.frombuffer(b"".join(p for _, p in held), np.float32)[at]
-                    held = []
-                    codes = pd.Index(codes)
-                yield block, codes, logs
+        for _, slices in groupby(chunk_slices(batches), itemgetter(0)):
+            held, codes, logs = [], None, None
+            for _, batch in slices:
+                found = batch.column("codes").is_valid()
+                rows = batch.filter(found)
+                held += zip(rows.column("codes").to_pylist(), rows.column("logs").to_pylist())
+                for block in text_blocks([batch.filter(pc.invert(found))], limit=1 << 20):
+                    if codes is None:
+                        codes, at = np.unique(np.frombuffer(b"".join(c for c, _ in held), np.int64), return_index=True)
+                        logs = np.frombuffer(b"".join(p for _, p in held), np.float32)[at]
+                        held = []
+                        codes = pd.Index(codes)
+                    yield block, codes, logs
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, logs = shared.value

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,21 +108,24 @@ def fit_centroids(labelled: DataFrame, centroids: int = CENTROIDS, sample: int =
     if not languages:
         empty = np.zeros(0)
         return Centroids([], empty, np.ones(BINS, np.float32), np.zeros((BINS, 0), np.float32), empty)
-    x = np.zeros((len(rows), BINS), np.float32)
-    for i in range(0, len(x), 64):  # in blocks, so that only the vectors themselves are held for all texts
-        x[i : i + 64] = vectors(*utf8(pa.array(rows["text"][i : i + 64])))
-    held = sum((x[i : i + 64] > 0).sum(0) for i in range(0, len(x), 64))
-    weight = (np.log((1 + len(x)) / (1 + held)) + 1).astype(np.float32)
-    x *= weight
-    scale(x)
+
+    def blocks(texts: pd.Series, weight: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        return (vectors(*utf8(pa.array(texts[i : i + 64])), weight) for i in range(0, len(texts), 64))
+
+    held = sum((x > 0).sum(0) for x in blocks(rows["text"]))
+    weight = (np.log((1 + len(rows)) / (1 + held)) + 1).astype(np.float32)
     centre, language, reach = [], [], []
-    for i, name in enumerate(languages):
-        own = x[(rows["lang"] == name).to_numpy()]
+    for i, name in enumerate(languages):  # one at a time, so that memory holds the vectors of one language
+        texts = rows["text"][rows["lang"] == name]
+        own = np.empty((len(texts), BINS), np.float32)
+        for k, x in enumerate(blocks(texts, weight)):
+            own[64 * k : 64 * k + len(x)] = x
         found = cluster(own, centroids)
         near = (own @ found.T).max(1)
         centre.append(found)
         language += [i] * len(found)
         reach += [0.5 * float(np.quantile(near, 0.001))] * len(found)
+        del own
     return Centroids(languages, np.array(language), weight, np.concatenate(centre).T.copy(), np.array(reach))
 
 
