@@ -21,8 +21,10 @@ from moodlake.llm.blocks import LOWER, documents, mix, shingle_hashes, text_bloc
 from moodlake.operators.ordered import connected_components
 from moodlake.session import shuffle_files_freed
 
-#: Shingles of a linked pair's prefixes that must meet.
+#: Shingles of a linked pair's prefixes that must meet; one is enough if a set is smaller than ``SHORT``,
+#: so that the prefixes of short texts hold their rarest shingles only, not those that many texts begin with.
 SHARED = 4
+SHORT = 16
 #: Shingles of a group's members together; more members make more groups.
 GROUP_TOKENS = 1 << 16
 #: Counters of how many documents hold a shingle; they only order shingles, so sharing one is harmless.
@@ -107,7 +109,7 @@ def needed(n: int, percent: int) -> int:
 
 
 def prefixes(docs: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
-    """``id, n, token``: of each member's set, the rarest shingles of which a linked partner shares ``SHARED`` at least."""
+    """``id, n, token``: of each member's set, the rarest shingles of which any linked partner shares some (see ``SHARED``)."""
     shared = docs.sparkSession.sparkContext.broadcast((count_shingles(docs, size), hashed_filter(members)))
     slotted = docs.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
 
@@ -118,7 +120,7 @@ def prefixes(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
             owner, sizes, tokens = [], [], []
             for i, s in enumerate(shingle_sets(block, size)):
                 if len(s):
-                    keep = min(len(s), len(s) - needed(len(s), percent) + SHARED)
+                    keep = min(len(s), len(s) - needed(len(s), percent) + (SHARED if len(s) >= SHORT else 1))
                     order = np.lexsort((s, counts[(s % np.uint64(COUNTERS)).astype(np.int64)]))
                     tokens.append(s[order[:keep]])
                     owner.append(np.full(keep, i))
@@ -251,9 +253,10 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, key: s
         a, b = matrix.alias("a"), matrix.alias("b")
         near = (F.col("a.group") < F.col("b.group")) & (100 * F.col("a.most") >= percent * F.col("b.least")) & (100 * F.col("b.most") >= percent * F.col("a.least"))
         met = a.join(b, (F.col("a.token") == F.col("b.token")) & near).select(
-            F.col("a.group").alias("left_group"), F.col("b.group").alias("right_group"), F.greatest("a.least", "b.least").alias("least")
+            F.col("a.group").alias("left_group"), F.col("b.group").alias("right_group"), F.greatest("a.least", "b.least").alias("least"), F.least("a.least", "b.least").alias("smaller")
         )
-        least = F.least(F.lit(SHARED), F.ceil(F.min("least") * percent / 100))
+        meeting = F.when(F.min("smaller") < SHORT, 1).otherwise(SHARED)
+        least = F.least(meeting, F.ceil(F.min("least") * percent / 100))
         pairs = met.groupBy("left_group", "right_group").agg(F.count("*").alias("shared"), least.alias("needed")).filter("shared >= needed")
         own = count.filter("members > 1").select(F.col("group").alias("left_group"), F.col("group").alias("right_group"))
         pairs = pairs.select("left_group", "right_group").unionByName(own).checkpoint()
