@@ -24,21 +24,30 @@ BITS = 6
 
 
 def ordinal(df: DataFrame, name: str) -> Column:
-    """A number that orders like the column: its value, or the first six bytes of a string. Null orders first."""
+    """A value that orders like the column: a string as it is, others as a number. Null orders first."""
     kind = df.schema[name].dataType
     if isinstance(kind, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+        return F.coalesce(name, F.lit(""))
     if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.coalesce(F.unix_seconds(F.col(name).cast("timestamp")).cast("double"), F.lit(float("-inf")))
     return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
 
 
 def cell_bounds(df: DataFrame, dims: list[str], bits: int) -> list[np.ndarray]:
-    """Per column, the bounds between its cells: at most ``2 ** bits - 1`` quantiles."""
+    """Per column, the bounds between its cells: at most ``2 ** bits - 1`` values that cut its rows evenly."""
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = df.agg(*[F.percentile_approx(ordinal(df, d), shares, 10_000).alias(str(i)) for i, d in enumerate(dims)]).first()
-    return [np.unique(c if c is not None else []) for c in cuts]
+    texts = [d for d in dims if isinstance(df.schema[d].dataType, T.StringType)]
+    numbers = [d for d in dims if d not in texts]
+    bounds = {}
+    if numbers:
+        found = df.agg(*[F.percentile_approx(ordinal(df, d), shares, 10_000).alias(str(i)) for i, d in enumerate(numbers)]).first()
+        bounds = dict(zip(numbers, found))
+    for name in texts:  # whole strings, in their order
+        ranked = with_rank(df.select(ordinal(df, name).alias("value")), ["value"])
+        rows = ranked.count()
+        places = [int(share * rows) for share in shares]
+        bounds[name] = sorted({r.value for r in ranked.filter(F.col("rank").isin(places)).collect()})
+    return [np.unique(np.array(bounds[d] or [], object if d in texts else float)) for d in dims]
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -48,6 +57,8 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     """
     x = cells.astype(np.int64).copy()
     n = len(x)
+    if n == 1:  # the curve over one dimension is the line itself
+        return x[0]
     for level in range(bits - 1, 0, -1):
         top, low = 1 << level, (1 << level) - 1
         for i in range(n):
@@ -75,6 +86,7 @@ def with_curve(df: DataFrame, dims: list[str], bits: int = BITS, name: str = "cu
     @F.pandas_udf("long")
     def place(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         for columns in batches:
+            columns = (columns,) if isinstance(columns, pd.Series) else columns  # a single column comes alone
             cells = np.stack([np.searchsorted(b, c.to_numpy(), "right") for b, c in zip(bounds, columns)])
             yield pd.Series(hilbert_index(cells, bits))
 
@@ -103,13 +115,15 @@ def hilbert_shards(df: DataFrame, dims: list[str], shards: int = SHARDS, ties: t
     Shards are runs of the curve whose row counts differ by one at most.
     ``ties`` order rows at one point of the grid, so a value that a third of
     the rows hold is cut between shards like any other run.  Repeated rows take
-    separate slots, an empty table gives no rows, and nulls order first.
+    separate slots, an empty table gives no rows, and nulls order first.  Columns of
+    ``df`` with one of the new names are replaced.
     """
     total = max(df.count(), 1)
     ranked = with_rank(with_curve(df, dims, bits), ["curve", *ties])
     shard = F.expr(f"CAST(rank * {shards} DIV {total} AS INT)")
     first = F.expr(f"(shard * {total} + {shards - 1}) DIV {shards}")  # the smallest rank of the shard
-    return ranked.withColumn("shard", shard).select(*df.columns, "curve", "shard", (F.col("rank") - first).alias("slot"))
+    others = [c for c in df.columns if c not in ("curve", "shard", "slot", "rank")]
+    return ranked.withColumn("shard", shard).select(*others, "curve", "shard", (F.col("rank") - first).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
