@@ -87,6 +87,8 @@ def with_parsed(df: DataFrame, source: Column, name: str = "v") -> DataFrame:
 
     Without this, a filter on several fields of a parsed line would be pushed
     below the parse and parse the line once per field (see
-    :mod:`moodlake.functions.once`).
+    :mod:`moodlake.functions.once`).  Sets the session to accept objects that
+    repeat a key: the last value counts.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return with_columns_once(df, {name: source})

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodlake.functions.time import utc_part
 from moodlake.schemas import EVENT_FIELDS
-from moodlake.sources.tables import folder_exists
+from moodlake.sources.tables import matching_folders
 
 #: A day folder in a path, optionally followed by an hour folder, then the file name.
 DAY_FOLDERS = r"(?:^|/)(\d{4})/(\d{2})/(\d{2})/(?:\d{2}/)?[^/]+$"
@@ -82,12 +82,15 @@ def read_lake_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_folders(spark: SparkSession, root: str, day: str, hour: int | None = None) -> list[str]:
-    """The existing folders of one day (or hour) of a lake, in either layout; other days are not listed."""
+    """The existing folders of one day (or hour) of a lake, in either layout; other days are not opened.
+
+    The days lie under ``root`` or under one folder for each collector.
+    """
     y, m, d = day.split("-")
-    plain, named = f"{root}/{y}/{m}/{d}", f"{root}/year={int(y)}/month={int(m)}/day={int(d)}"
+    plain, named = f"{y}/{m}/{d}", f"year={int(y)}/month={int(m)}/day={int(d)}"
     if hour is not None:
         plain, named = f"{plain}/{hour:02d}", f"{named}/hour={hour}"
-    return [folder for folder in (plain, named) if folder_exists(spark, folder)]
+    return [folder for under in (root, f"{root}/*") for days in (plain, named) for folder in matching_folders(spark, f"{under}/{days}")]
 
 
 def read_partition(spark: SparkSession, root: str, day: str, hour: int | None = None) -> DataFrame:

@@ -50,6 +50,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in fs.listStatus(target)] if fs.exists(target) else []
 
 
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that a glob pattern names; only its own levels are listed."""
+    target, fs = _file_system(spark, pattern)
+    return [f.getPath().toString() for f in fs.globStatus(target) or []]
+
+
 def finished_slices(spark: SparkSession, root: str, name: str) -> list[int]:
     """The numbers of the folders ``name=N`` under ``root`` whose write came to its end."""
     numbers = [int(n.split("=")[1]) for n in folder_names(spark, root) if n.startswith(f"{name}=")]

@@ -29,6 +29,12 @@ def test_a_line_is_exactly_one_object(spark):
     assert [r.id for r in rows] == ["a"] + [None] * 6
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    lines = ['{"id": "a", "id": "b", "meta": {"subreddit": "x", "subreddit": "y"}}', '{"id": "a", "id": "b"} junk']
+    first, second = parsed(spark, lines).orderBy("line_no").collect()
+    assert (first.corrupt, first.id, first.subreddit, second.corrupt) == (False, "b", "y", True)
+
+
 def test_a_label_of_any_type_counts_as_scored(spark):
     lines = ['{"emotion_prediction": {"label": %s}}' % v for v in ("5", '"joy"', "null")] + ["{}"]
     rows = parsed(spark, lines).select("line_no", E.scored_flag(F.col("v")).alias("s")).orderBy("line_no").collect()
