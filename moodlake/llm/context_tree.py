@@ -306,15 +306,15 @@ def look_up_runs(texts: DataFrame, training: DataFrame, chunks: int) -> DataFram
                 trees = grow(code, n, near.value)
                 known = np.sort(code)
                 logs = log_probability(known, trees)
-            codes = [np.frombuffer(c, np.int64) for c in rows.column("codes").to_pylist()]
-            wanted = np.concatenate(codes)
-            at = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
-            hit = known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
-            found = np.zeros(len(wanted), np.float32)
-            found[hit] = logs[at[hit]]
-            found[~hit] = log_probability(wanted[~hit], trees)
-            split = np.split(found, np.cumsum([len(c) for c in codes])[:-1])
-            yield pa.RecordBatch.from_pydict({"chunk": rows.column("chunk"), "codes": rows.column("codes"), "logs": pa.array([s.tobytes() for s in split], pa.binary())})
+            for i in range(len(rows)):  # one chunk's runs at a time
+                wanted = np.frombuffer(rows.column("codes")[i].as_buffer(), np.int64)
+                at = np.minimum(np.searchsorted(known, wanted), max(len(known) - 1, 0))
+                hit = known[at] == wanted if len(known) else np.zeros(len(wanted), bool)
+                found = np.zeros(len(wanted), np.float32)
+                found[hit] = logs[at[hit]]
+                found[~hit] = log_probability(wanted[~hit], trees)
+                answered = {"chunk": rows.column("chunk")[i : i + 1], "codes": rows.column("codes")[i : i + 1], "logs": pa.array([found.tobytes()], pa.binary())}
+                yield pa.RecordBatch.from_pydict(answered)
 
     asked = texts.repartition(chunks, "chunk").sortWithinPartitions("chunk").mapInArrow(ask, "part long, chunk long, codes binary")
     both = counts.unionByName(asked, allowMissingColumns=True).repartition(parts, "part").sortWithinPartitions(F.col("codes").isNotNull())
