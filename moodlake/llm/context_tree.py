@@ -35,7 +35,7 @@ OPEN = 4
 #: Contexts of fewer bytes than this are weighed on the driver; the trees below them are spread over tasks.
 NEAR = 3
 #: Distinct runs of bytes in a task's part of the tree, and bytes of text that look them up together.
-PART_RUNS = 1 << 18
+PART_RUNS = 1 << 17
 CHUNK_BYTES = 16 << 20
 #: Words with at least this share of the training words, at most 524288, are looked up in memory, the others by a join.
 FREQUENT_SHARE = 2.0**-19
