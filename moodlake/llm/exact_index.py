@@ -1,69 +1,86 @@
 """Exact duplicates through an extendible-hash index on shared files.
 
-Every distinct text is an index entry under a 64-bit hash.  A directory maps
-hash prefixes to buckets: it starts with one bucket, and any bucket with more
-than ``capacity`` entries splits on its next bit, doubling the directory where
-needed.  The entries are written to shared Parquet files, one folder per
-bucket, so each owner task works on its own ranges of keys, and a lost task
-only rereads its files.
-
-Only built-in DataFrame functions are used.  Bytes are compared by grouping on
-the text itself, after copies have already met on the task that read them, so a
-text that fills a third of the table costs one row per task.
+A directory maps the leading bits of a text's 64-bit hash to buckets.  A bucket
+with more than ``capacity`` different hashes splits on its next bit, which
+doubles the directory where needed.  Rows go to the bucket that owns their
+hash.  There texts with equal hashes form a chain, told apart by their bytes,
+and each link of the chain settles which row stays.  Every bucket is a folder of
+shared Parquet files, so a lost task only rereads its own range of hashes.
+
+Only built-in DataFrame functions are used.  Copies meet on the task that reads
+them before they travel, so a text that fills a third of the table sends one row
+per task to its bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+from math import log2
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodlake.llm.blocks import documents
 from moodlake.session import work_dir
 
 CAPACITY = 1_000_000
-MAX_DEPTH = 16
+#: A directory of at most this many pointers (24 bytes each) is sent to every task; a larger one is joined by a shuffle.
+SENT_POINTERS = 1 << 20
 
 
-def text_entries(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One entry per distinct text: its hash, SHA-256, largest id and number of rows."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    grouped = docs.select(F.col(key).alias("id"), body.alias("body")).groupBy(F.xxhash64("body").alias("hash"), "body")
-    return grouped.agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).select(
-        "hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size"
-    )
+def leading_bits(hash: Column, depth: int) -> Column:
+    return F.shiftrightunsigned(hash, 64 - depth) if depth else F.lit(0).cast("long")
 
 
-def bucket_directory(entries: DataFrame, capacity: int = CAPACITY, max_depth: int = MAX_DEPTH) -> DataFrame:
-    """``cell, depth, bucket``: which bucket holds each ``max_depth``-bit hash prefix; at most ``2 ** max_depth`` rows.
+def grow_directory(hashes: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, int]:
+    """``cell, depth, bucket`` for each ``n``-bit beginning ``cell`` of a hash, and ``n``.
 
-    A bucket's depth is the smallest number of leading bits at which no more
-    than ``capacity`` entries share them.
+    ``hashes`` holds each hash once.  The directory starts with the buckets that
+    evenly spread hashes would fill, and overfull ones split until none is left.
     """
-    cell = F.shiftrightunsigned("hash", 64 - max_depth)
-    cells = entries.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"))
-    levels = cells.select("cell", "n", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth"))
-    levels = levels.withColumn("bucket", F.expr(f"shiftrightunsigned(cell, {max_depth} - depth)"))
-    load = levels.groupBy("depth", "bucket").agg(F.sum("n").alias("load"))
-    fits = levels.join(load, ["depth", "bucket"]).filter((F.col("load") <= capacity) | (F.col("depth") == max_depth))
-    return fits.groupBy("cell").agg(F.min(F.struct("depth", "bucket")).alias("b")).select("cell", "b.depth", "b.bucket")
-
-
-def build_index(docs: DataFrame, path: str, capacity: int = CAPACITY, max_depth: int = MAX_DEPTH, **columns: str) -> None:
-    """Write the index of ``docs`` to the new shared folder ``path``, partitioned by bucket."""
-    entries = text_entries(docs, **columns)
-    staged = f"{path}/entries"
-    entries.write.parquet(staged)
-    entries = docs.sparkSession.read.parquet(staged)
-    directory = F.broadcast(bucket_directory(entries, capacity, max_depth))  # at most 2 ** max_depth rows
-    placed = entries.withColumn("cell", F.shiftrightunsigned("hash", 64 - max_depth)).join(directory, "cell").drop("cell")
-    placed.repartition("depth", "bucket").write.partitionBy("depth", "bucket").parquet(f"{path}/buckets")
-
-
-def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """All entries; ``chain`` numbers the different texts that share one hash, from 0."""
-    kinds = spark.read.parquet(f"{path}/entries").schema.add("depth", "integer").add("bucket", "long")
-    entries = spark.read.schema(kinds).parquet(f"{path}/buckets")
-    return entries.withColumn("chain", F.row_number().over(Window.partitionBy("hash").orderBy("text_sha256")) - 1)
+    depth = max(0, int(log2(max(hashes.count(), 1) / capacity)))
+    left, buckets = hashes, None
+    while True:
+        load = left.groupBy(leading_bits(F.col("hash"), depth).alias("bucket")).agg(F.count("*").alias("load")).checkpoint()
+        fits = load.filter(F.col("load") <= capacity).select(F.lit(depth).alias("depth"), "bucket")
+        buckets = fits if buckets is None else buckets.union(fits)
+        overfull = load.filter(F.col("load") > capacity).select("bucket")
+        if overfull.isEmpty():
+            break
+        left = left.withColumn("bucket", leading_bits(F.col("hash"), depth)).join(overfull, "bucket", "left_semi").select("hash")
+        depth += 1
+    width = F.expr(f"shiftleft(1L, {depth} - depth)")  # pointers to one bucket
+    cells = F.sequence(F.col("bucket") * width, (F.col("bucket") + 1) * width - 1)
+    return buckets.select(F.explode(cells).alias("cell"), "depth", "bucket"), depth
+
+
+def build_index(
+    docs: DataFrame,
+    path: str,
+    capacity: int = CAPACITY,
+    key: str = "doc_id",
+    text: str = "text",
+    hashed: Callable[[Column], Column] = F.xxhash64,
+) -> DataFrame:
+    """Write the index of ``docs`` to the new shared folder ``path`` and return it.
+
+    One row per different text: ``hash, link, text_sha256, keep_id, group_size,
+    depth, bucket``; ``link`` numbers the texts that share a hash, from 0.
+    """
+    spark = docs.sparkSession
+    body = F.coalesce(F.col(text), F.lit(""))
+    rows = docs.select(F.col(key).alias("id"), body.alias("body"), hashed(body).alias("hash"))
+    rows.select("hash").distinct().write.parquet(f"{path}/hashes")
+    directory, depth = grow_directory(spark.read.parquet(f"{path}/hashes"), capacity)
+    if 1 << depth <= SENT_POINTERS:
+        directory = F.broadcast(directory)
+    filed = rows.withColumn("cell", leading_bits(F.col("hash"), depth)).join(directory, "cell")
+    texts = filed.groupBy("depth", "bucket", "hash", "body").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size"))
+    links = texts.select("hash", F.sha2("body", 256).alias("text_sha256"), "keep_id", "group_size", "depth", "bucket")
+    chain = Window.partitionBy("depth", "bucket", "hash").orderBy("text_sha256")
+    owned = links.repartition("depth", "bucket").withColumn("link", F.row_number().over(chain) - 1)
+    owned.write.partitionBy("depth", "bucket").parquet(f"{path}/buckets")
+    return spark.read.schema(owned.schema).parquet(f"{path}/buckets")
 
 
 def exact_duplicates(docs: DataFrame, index: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -74,28 +91,23 @@ def exact_duplicates(docs: DataFrame, index: DataFrame, key: str = "doc_id", tex
     text share its verdict.  A null id loses to any other; if all are null, all
     are kept.  Other columns of ``docs`` are ignored, whatever their names.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
-    rows = docs.select(F.col(key).alias(key), F.xxhash64(body).alias("hash"), F.sha2(body, 256).alias("text_sha256"))
-    found = rows.join(index.select("hash", "text_sha256", "keep_id", "group_size"), ["hash", "text_sha256"])
+    rows = docs.select(F.col(key).alias(key), F.sha2(F.coalesce(F.col(text), F.lit("")), 256).alias("text_sha256"))
+    found = rows.join(index.select("text_sha256", "keep_id", "group_size"), "text_sha256")
     return found.select(key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def find_duplicates(docs: DataFrame) -> DataFrame:
     """Index ``docs`` in a fresh shared folder and judge every row."""
-    spark = docs.sparkSession
-    path = work_dir(spark, "text-index")
-    build_index(docs, path)
-    return exact_duplicates(docs, read_index(spark, path))
+    return exact_duplicates(docs, build_index(docs, work_dir(docs.sparkSession, "text-index")))
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The kept row of every distinct text, with all its columns; of repeated rows one stays."""
-    path = work_dir(docs.sparkSession, "text-index")
-    build_index(docs, path, key=key, text=text)
-    kept = read_index(docs.sparkSession, path).select(F.col("hash").alias("_kept_hash"), F.col("keep_id").alias("_keep_id"))
-    hashed = docs.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    rows = hashed.join(kept, (F.col("_hash") == F.col("_kept_hash")) & F.col(key).eqNullSafe(F.col("_keep_id")), "left_semi")
-    return rows.dropDuplicates(["_hash", key]).drop("_hash")
+    index = build_index(docs, work_dir(docs.sparkSession, "text-index"), key=key, text=text)
+    kept = index.select(F.col("text_sha256").alias("_kept_text"), F.col("keep_id").alias("_keep_id"))
+    named = docs.withColumn("_text", F.sha2(F.coalesce(F.col(text), F.lit("")), 256))
+    rows = named.join(kept, (F.col("_text") == F.col("_kept_text")) & F.col(key).eqNullSafe(F.col("_keep_id")), "left_semi")
+    return rows.dropDuplicates(["_text", key]).drop("_text")
 
 
 def exact_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

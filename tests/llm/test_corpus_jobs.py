@@ -51,12 +51,24 @@ def test_exact_copies(docs):
     assert kept.columns == docs.columns and kept.count() == len(set(texts.values()))
 
 
-def test_a_full_bucket_splits_on_its_next_bit(spark):
-    hashes = [(k << 60) - (1 << 63) for k in range(16)]
-    entries = spark.createDataFrame([(h,) for h in hashes], "hash long")
-    directory = exact_index.bucket_directory(entries, capacity=4, max_depth=4).collect()
-    assert len(directory) == 16 and {r.depth for r in directory} == {2}
-    assert Counter(r.bucket for r in directory) == {0: 4, 1: 4, 2: 4, 3: 4}
+def test_overfull_buckets_split_until_they_fit(spark):
+    crowded = [(k << 57) - (1 << 63) for k in range(16)]  # all begin with the bits 100
+    hashes = spark.createDataFrame([(h,) for h in [*crowded, 0, 1 << 62]], "hash long")
+    directory, depth = exact_index.grow_directory(hashes, capacity=8)
+    buckets = Counter((r.depth, r.bucket) for r in directory.collect())
+    assert depth == 4 and buckets == {(1, 0): 8, (4, 8): 1, (4, 9): 1}
+
+
+def test_texts_with_one_hash_are_told_apart_by_their_bytes(docs, tmp_path):
+    def quarter(body):  # four hashes for all texts
+        return F.shiftleft((F.length(body) % 4).cast("long"), 62)
+
+    index = exact_index.build_index(docs, str(tmp_path / "index"), capacity=1, hashed=quarter)
+    entries = index.collect()
+    assert {(r.depth, r.bucket) for r in entries} == {(2, b) for b in range(4)}
+    for bucket in range(4):
+        assert sorted(r.link for r in entries if r.bucket == bucket) == list(range(sum(r.bucket == bucket for r in entries)))
+    assert sorted(exact_index.exact_duplicates(docs, index).collect(), key=str) == sorted(exact_index.find_duplicates(docs).collect(), key=str)
 
 
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
