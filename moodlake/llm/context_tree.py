@@ -37,6 +37,8 @@ NEAR = 3
 #: Distinct runs of bytes in a task's part of the tree, and bytes of text that look them up together.
 PART_RUNS = 1 << 17
 CHUNK_BYTES = 16 << 20
+#: Parts of the tree that a chunk asks in one batch.
+ASKED_PARTS = 16
 #: Words with at least this share of the training words, at most 524288, are looked up in memory, the others by a join.
 FREQUENT_SHARE = 2.0**-19
 SMOOTHING = 0.1
@@ -286,11 +288,15 @@ def look_up_runs(texts: DataFrame, training: DataFrame, chunks: int) -> DataFram
         for chunk, slices in groupby(chunk_slices(batches), itemgetter(0)):
             blocks = text_blocks((rows for _, rows in slices), limit=1 << 20)
             code = np.unique(np.concatenate([pd.unique(byte_runs(block.column("text"))[0]) for block in blocks]))
-            part = part_of(code, parts)
+            part = part_of(code, parts).astype(np.int32)
             order = np.argsort(part, kind="stable")
             which, start = np.unique(part[order], return_index=True)
-            codes = [c.tobytes() for c in np.split(code[order], start[1:])]
-            yield pa.RecordBatch.from_pydict({"part": which, "chunk": np.full(len(which), chunk), "codes": pa.array(codes, pa.binary())})
+            for first in range(0, len(which), ASKED_PARTS):
+                own = order[start[first] : start[first + ASKED_PARTS] if first + ASKED_PARTS < len(which) else None]
+                cuts = start[first + 1 : first + ASKED_PARTS] - start[first]
+                codes = [c.tobytes() for c in np.split(code[own], cuts)]
+                asked = {"part": which[first : first + ASKED_PARTS].astype(np.int64), "chunk": np.full(len(codes), chunk)}
+                yield pa.RecordBatch.from_pydict({**asked, "codes": pa.array(codes, pa.binary())})
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, trees = [(np.zeros(0, np.int64), np.zeros(0, np.int64))], None
