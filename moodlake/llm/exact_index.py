@@ -29,7 +29,7 @@ SENT_POINTERS = 1 << 20
 
 
 def leading_bits(hash: Column, depth: int) -> Column:
-    return F.shiftrightunsigned(hash, 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned(F.shiftrightunsigned(hash, 63 - depth), 1)  # a shift by 64 would do nothing
 
 
 def grow_directory(hashes: DataFrame, capacity: int = CAPACITY) -> tuple[DataFrame, int]:
