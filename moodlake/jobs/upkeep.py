@@ -12,11 +12,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodlake.jobs import lake as lake_jobs
 from moodlake.operators import upkeep as U
-from moodlake.operators.dedup import next_batch_id
-from moodlake.operators.emotion import EmotionModel
+from moodlake.operators.dedup import dedup_verdicts, mark_seen, next_batch_id, with_keys
+from moodlake.operators.emotion import EmotionModel, enrich_emotion
+from moodlake.operators.events import to_events
+from moodlake.plans import ingest as P
 from moodlake.session import work_dir
-from moodlake.sources.lake import write_lines
+from moodlake.sources.lake import write_events, write_lines
 from moodlake.sources.ledger import write_batch
 from moodlake.sources.tables import arrivals, read_table
 
@@ -80,3 +83,44 @@ def repair_ledger(spark: SparkSession, root: str) -> DataFrame:
     found = spark.read.parquet(f"{out}/missing")
     write_batch(found, f"{out}/ledger", batch)
     return found.select("kind", "key", F.lit(batch).cast("long").alias("batch_id"), "in_lake", "in_posts")
+
+
+def recover_lost_posts(spark: SparkSession, root: str, lake: str | None = None, model: Callable[[], EmotionModel] | None = None) -> DataFrame:
+    """Ingest posts that the dedup ledger calls seen though neither the lake nor the post table holds them.
+
+    A run that recorded its keys and then failed leaves such posts; every later ingest drops them.
+    Posts removed at the source stay away.  The events go to ``lake``, posts with an id to a
+    new snapshot of the table, and keys that the ledger lacks to its next batch, last.
+    """
+    out = work_dir(spark, "recovered-posts")
+    seen, posts = read_table(spark, root, "seen_keys"), read_table(spark, root, "posts")
+    polls = arrivals(read_table(spark, root, "fetched_posts"))
+    with_keys(to_events(polls)).write.parquet(f"{out}/polled")
+    polled = spark.read.parquet(f"{out}/polled")
+    lost = U.lost_rows(polled.select("seq", "id_key", "hash"), U.stored_keys(read_table(spark, root, "event_lines"), posts), seen)
+    removed = U.removed_ids(polls).withColumnRenamed("id", "id_key")
+    kept = dedup_verdicts(lost.join(removed, "id_key", "left_anti").checkpoint()).filter("kept").checkpoint()
+
+    events = polled.join(kept.select("seq"), "seq", "left_semi").drop("emotion_prediction")
+    events = enrich_emotion(events, model).checkpoint()
+    write_events(events, lake or f"{out}/lake")
+    P.upsert_kept(posts, P.post_rows(events)).write.parquet(f"{out}/posts")
+    batch = next_batch_id(seen)
+    write_batch(mark_seen(seen, kept, batch), f"{out}/ledger", batch)
+    return P.lake_rows(events).select("seq", "id", "text", "subreddit", "emotion_label", "emotion_score")
+
+
+def publish_table_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the latest load changed in the post table: what a hosted copy of the table must receive.
+
+    The load applies the lake's scored events and erases posts removed at the source.  New and
+    updated rows go to ``upserts`` with all their columns, ids of erased ones to ``deletes``.
+    """
+    out = work_dir(spark, "table-changes")
+    removed = U.removed_ids(arrivals(read_table(spark, root, "fetched_posts").select("seq", "id", "selftext")))
+    loaded = lake_jobs.upsert_posts(spark, root).join(removed.withColumnRenamed("id", "post_id"), "post_id", "left_anti")
+    U.table_changes(read_table(spark, root, "posts"), loaded).write.parquet(f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    changes.filter("change <> 'delete'").select("row.*").write.parquet(f"{out}/upserts")
+    changes.filter("change = 'delete'").select("post_id").write.parquet(f"{out}/deletes")
+    return changes.select("post_id", "change", "changed")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodlake.functions import jsonfields as J
+from moodlake.functions.jsoncontent import same_json
 from moodlake.functions.once import with_columns_once
 from moodlake.functions.text import strip_ws_col
 from moodlake.operators.dedup import dedup_verdicts, kept_keys, with_keys
@@ -104,14 +105,56 @@ def rescore_posts(posts: DataFrame, model: Callable[[], EmotionModel] | None = N
 # --------------------------------------------------------------------------- the ledger
 
 
-def missing_keys(lines: DataFrame, posts: DataFrame, seen: DataFrame) -> DataFrame:
-    """Keys of stored posts that the ledger lacks: ``kind, key, in_lake, in_posts``."""
+def stored_keys(lines: DataFrame, posts: DataFrame) -> DataFrame:
+    """Ids and text hashes of all posts in the lake and the table: ``kind, key, in_lake, in_posts``."""
     lake = with_keys(parse_event_lines(lines).select("id", "text"))
     table = with_keys(posts.select(F.col("post_id").alias("id"), "text"))
     places = [(lake, True), (table, False)]
     found = [kept_keys(rows).select("kind", "key", F.lit(here).alias("lake"), F.lit(not here).alias("posts")) for rows, here in places]
-    stored = found[0].union(found[1]).groupBy("kind", "key").agg(F.bool_or("lake").alias("in_lake"), F.bool_or("posts").alias("in_posts"))
-    return stored.join(seen.select("kind", "key"), ["kind", "key"], "left_anti")
+    return found[0].union(found[1]).groupBy("kind", "key").agg(F.bool_or("lake").alias("in_lake"), F.bool_or("posts").alias("in_posts"))
+
+
+def missing_keys(lines: DataFrame, posts: DataFrame, seen: DataFrame) -> DataFrame:
+    """The keys of stored posts that the ledger lacks."""
+    return stored_keys(lines, posts).join(seen.select("kind", "key"), ["kind", "key"], "left_anti")
+
+
+def lost_rows(rows: DataFrame, stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """The ``rows(id_key, hash, ...)`` that the ledger drops though neither their id nor their text is stored."""
+    keys = seen.select("kind", "key", F.lit(False).alias("stored")).union(stored.select("kind", "key", F.lit(True)))
+    known = keys.groupBy("kind", "key").agg(F.bool_or("stored").alias("stored"))
+    for kind, column in (("id", "id_key"), ("hash", "hash")):
+        flags = known.filter(F.col("kind") == kind).select(F.col("key").alias(column), F.col("stored").alias(f"_{kind}"))
+        rows = rows.join(flags, column, "left")
+    # Null stands for an unknown key, false for one that only the ledger has.
+    return rows.filter("NOT coalesce(_id OR _hash, _id, _hash, true)").drop("_id", "_hash")
+
+
+# --------------------------------------------------------------------------- changes between two versions
+
+
+def table_changes(old: DataFrame, new: DataFrame, key: str = "post_id", json_columns: tuple[str, ...] = ("raw_data",)) -> DataFrame:
+    """Rows that differ between two versions of a table with one row per ``key``.
+
+    Returns ``key``, ``change`` (``insert``, ``update`` or ``delete``), ``changed`` (the sorted names of
+    an update's differing columns) and ``row``, all columns of the new row.  Values compare
+    exactly, two nulls are equal, and ``json_columns`` compare by content.
+    """
+    columns = sorted(c for c in old.columns if c != key)
+    before, after = old.select(key, F.struct(*columns).alias("_old")), new.select(key, F.struct(*new.columns).alias("row"))
+    both = before.join(after, key, "full_outer")
+
+    def differs(c: str) -> Column:
+        a, b = F.col("_old")[c], F.col("row")[c]
+        same = a.eqNullSafe(b)
+        if c in json_columns:  # only texts that differ go to Python
+            same = same | F.coalesce(same_json()(F.when(~same, a), F.when(~same, b)), F.lit(False))
+        return ~same
+
+    change = F.when(F.col("_old").isNull(), "insert").when(F.col("row").isNull(), "delete")
+    updated = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in columns]))
+    found = both.select(key, change.alias("change"), F.when(change.isNull(), updated).otherwise(F.array().cast("array<string>")).alias("changed"), "row")
+    return found.withColumn("change", F.coalesce("change", F.when(F.size("changed") > 0, "update"))).filter("change IS NOT NULL")
 
 
 # --------------------------------------------------------------------------- removed posts

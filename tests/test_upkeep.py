@@ -6,8 +6,10 @@ import json
 import re
 
 import pytest
-from models import content_hash, greedy_dedup
+from models import content_hash, greedy_dedup, lexicon
 
+from moodlake.functions.jsoncontent import content
+from moodlake.jobs import dedup, lake
 from moodlake.jobs import upkeep as J
 from moodlake.operators import upkeep as U
 from moodlake.sources.lake import read_lake_lines
@@ -138,3 +140,60 @@ def test_new_predictions_reach_the_stored_event(spark, sf001):
         assert (prediction["label"], prediction["score"]) == (r.emotion_label, pytest.approx(r.emotion_score))
     again = U.rescore_posts(U.rescore_posts(posts).drop("old_label", "old_score"))
     assert again.filter("old_label <> emotion_label").count() == 0
+
+
+def test_lost_posts_are_recovered_once(spark, sf001, tmp_path):
+    clean = {r.seq: r.text for r in dedup.clean_post_text(spark, sf001).collect()}
+    polls = {r.seq: r for r in rows(spark, sf001, "fetched_posts")}
+    last = {r.id: r.selftext for _, r in sorted(polls.items())}
+    stored = {("id", r.post_id) for r in rows(spark, sf001, "posts")} | {("hash", content_hash(r.text)) for r in rows(spark, sf001, "posts")}
+    for e in filter(None, (event(r.line) for r in rows(spark, sf001, "event_lines"))):
+        stored |= {("id", text_of(e, "id")), ("hash", content_hash(text_of(e, "text")))}
+    seen = {(r.kind, r.key) for r in rows(spark, sf001, "seen_keys")}
+    lost = []
+    for seq, r in polls.items():
+        keys = {k for k in (("id", r.id), ("hash", content_hash(clean[seq]))) if k[1]}
+        if keys & seen and not keys & stored and not (r.id and (last[r.id] or "").strip() == "[removed]"):
+            lost.append((seq, r.id, content_hash(clean[seq])))
+    wanted = {seq for seq, (kept, _) in greedy_dedup(lost).items() if kept}
+    got = {r.seq: r for r in J.recover_lost_posts(spark, sf001, str(tmp_path / "lake")).collect()}
+    assert set(got) == wanted and wanted
+    for seq, r in got.items():
+        assert (r.id, r.subreddit, r.text) == (polls[seq].id, polls[seq].subreddit, clean[seq])
+        assert r.emotion_label == lexicon(r.text)[0]
+
+    lines = spark.read.parquet(f"{sf001}/event_lines.parquet")
+    lines.unionByName(read_lake_lines(spark, str(tmp_path / "lake")), allowMissingColumns=True).write.parquet(str(tmp_path / "event_lines.parquet"))
+    for name in ("fetched_posts", "seen_keys", "posts"):
+        (tmp_path / f"{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    assert J.recover_lost_posts(spark, str(tmp_path)).count() == 0
+
+
+def test_published_changes_turn_the_old_table_into_the_new(spark, sf001):
+    removed = {r.id for r in U.removed_ids(spark.read.parquet(f"{sf001}/fetched_posts.parquet")).collect()}
+    old = {r.post_id: r.asDict() for r in rows(spark, sf001, "posts")}
+    new = {r.post_id: r.asDict() for r in lake.upsert_posts(spark, sf001).collect() if r.post_id not in removed}
+
+    def value(row, c):
+        return content(row[c]) if c == "raw_data" and row[c] is not None else row[c]
+
+    wanted = {i: ("insert", []) for i in new.keys() - old.keys()} | {i: ("delete", []) for i in old.keys() - new.keys()}
+    for i in old.keys() & new.keys():
+        if names := sorted(c for c in old[i] if value(old[i], c) != value(new[i], c)):
+            wanted[i] = ("update", names)
+    got = {r.post_id: (r.change, r.changed) for r in J.publish_table_changes(spark, sf001).collect()}
+    assert got == wanted and {change for change, _ in got.values()} == {"insert", "update", "delete"}
+
+
+def test_rows_differ_by_value_and_json_by_content(spark):
+    schema = "post_id string, score double, text string, raw_data string"
+    old = spark.createDataFrame(
+        [("a", 1.0, "x", '{"n": 1.0, "k": [1, null], "z": null}'), ("b", None, "x", "{}"), ("c", 1.0, "x", "{"), ("d", 1.0, "x", '{"n": 1}'), ("e", 1.0, None, None)], schema
+    )
+    new = spark.createDataFrame(
+        [("a", 1.0, "x", '{"k":[1,null],"n":1}'), ("b", 2.0, "X", "{}"), ("c", 1.0, "x", "{ "), ("d", 1.0, "x", '{"n": true}'), ("f", 1.0, None, None)], schema
+    )
+    got = {r.post_id: (r.change, r.changed) for r in U.table_changes(old, new).collect()}
+    changes = {"b": ("update", ["score", "text"]), "c": ("update", ["raw_data"]), "d": ("update", ["raw_data"])}
+    assert got == {**changes, "e": ("delete", []), "f": ("insert", [])}
+    assert U.table_changes(old, old).count() == 0
