@@ -3,8 +3,27 @@
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 
+
+def rows(spark, root, name):
+    return spark.read.parquet(f"{root}/{name}.parquet").collect()
+
+
+def event(line):
+    """The object in a lake line, or None."""
+    try:
+        found = json.loads(line.strip())
+    except ValueError:
+        return None
+    return found if isinstance(found, dict) else None
+
+
+def text_of(found, key):
+    return found[key] if isinstance(found.get(key), str) else None
+
+
 def content_hash(text):
     if not text:
         return None

@@ -6,7 +6,7 @@ import json
 import re
 
 import pytest
-from models import content_hash, greedy_dedup, lexicon
+from models import content_hash, event, greedy_dedup, lexicon, rows, text_of
 
 from moodlake.functions.jsoncontent import content
 from moodlake.jobs import dedup, lake
@@ -15,23 +15,6 @@ from moodlake.operators import upkeep as U
 from moodlake.sources.lake import read_lake_lines
 
 
-def rows(spark, root, name):
-    return spark.read.parquet(f"{root}/{name}.parquet").collect()
-
-
-def event(line):
-    """The object in a lake line, or None."""
-    try:
-        found = json.loads(line.strip())
-    except ValueError:
-        return None
-    return found if isinstance(found, dict) else None
-
-
-def text_of(found, key):
-    return found[key] if isinstance(found.get(key), str) else None
-
-
 def test_merged_lakes_equal_a_walk_over_the_lines(spark, sf001, tmp_path):
     got = {(r.path, r.line_no): r for r in J.merge_collector_lakes(spark, sf001, str(tmp_path / "lake")).collect()}
     day = re.compile(r"(\d{4})/(\d{2})/(\d{2})/")
