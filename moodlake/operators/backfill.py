@@ -133,29 +133,30 @@ def scored_updates(lines: DataFrame) -> DataFrame:
 UPDATE_COLUMNS = [c for c in POST_COLUMNS if c not in ("post_id", "created_at")]
 
 
-def upsert(posts: DataFrame, updates: DataFrame, order: list[str] = ["path", "line_no"]) -> DataFrame:
+def upsert(posts: DataFrame, updates: DataFrame, order: list[str] = ["path", "line_no"], columns: list[str] = UPDATE_COLUMNS) -> DataFrame:
     """Apply ``updates`` (post rows with ordering columns) to ``posts`` by ``post_id``.
 
     The update latest in ``order`` wins for each id; an existing row takes every
     column from it except ``created_at``.  A new row takes the update's own
     ``created_at`` when the updates carry one, else the load time.  Rows
     without an update are returned unchanged.  Applying the same updates twice
-    gives the same table.  One shuffle on ``post_id``: updates are reduced to
+    gives the same table.  With fewer ``columns``, only these, ``post_id`` and ``created_at``
+    are read and returned.  One shuffle on ``post_id``: updates are reduced to
     their winner per id (partially, before the shuffle) and full-outer joined.
     """
-    carried = UPDATE_COLUMNS + (["created_at"] if "created_at" in updates.columns else [])
+    carried = columns + (["created_at"] if "created_at" in updates.columns else [])
     winner = F.max_by(F.struct(*carried), F.struct(*order))
     latest = updates.groupBy("post_id").agg(winner.alias("_u"))
     joined = posts.alias("p").join(latest.alias("u"), "post_id", "full_outer")
     has_update = F.col("u._u").isNotNull()
     cols = [
-        F.when(has_update, F.col(f"u._u.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in UPDATE_COLUMNS
+        F.when(has_update, F.col(f"u._u.{c}")).otherwise(F.col(f"p.{c}")).alias(c) for c in columns
     ]
     new_created = F.col("u._u.created_at") if "created_at" in carried else F.current_timestamp()
     created = F.coalesce(F.col("p.created_at"), new_created).alias("created_at")
     # Update rows without an id form a null-keyed group that matches nothing; it is
     # dropped after the join, where the filter cannot sink into the line parsing.
-    return joined.filter(F.col("post_id").isNotNull()).select("post_id", *cols, created).select(*POST_COLUMNS)
+    return joined.filter(F.col("post_id").isNotNull()).select("post_id", *cols, created).select(*[c for c in POST_COLUMNS if c in ("post_id", "created_at", *columns)])
 
 
 def last_lake_text(parsed: DataFrame) -> DataFrame:

@@ -30,10 +30,9 @@ from moodlake.functions.time import utc_date, utc_hour_start
 from moodlake.operators import analytics as A
 from moodlake.operators import dedup as D
 from moodlake.operators import events as E
-from moodlake.operators.backfill import upsert
+from moodlake.operators.backfill import UPDATE_COLUMNS, upsert
 from moodlake.operators.history import community_col, non_empty_id, share_shift
 from moodlake.plans import ingest as P
-from moodlake.schemas import POST_COLUMNS
 from moodlake.sources.lake import JSON_WRITE_OPTIONS, event_columns, number_file_lines, with_folders
 from moodlake.sources.tables import arrivals, folder_exists
 from moodlake.sources.topic import TopicConfig, deliver
@@ -230,33 +229,50 @@ def filed_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return read_batches(spark, paths.table("filed"), FILED_SCHEMA).drop(BATCH)
 
 
-def current_posts(spark: SparkSession, paths: StreamPaths, posts: DataFrame, upto: int | None = None) -> DataFrame:
+def current_posts(
+    spark: SparkSession,
+    paths: StreamPaths,
+    posts: DataFrame,
+    upto: int | None = None,
+    columns: list[str] = UPDATE_COLUMNS,
+    ids: DataFrame | None = None,
+) -> DataFrame:
     """The post table as it stands: ``posts`` merged with the stream's updates (merge on read).
 
     Updates are applied in arrival order; new ids take their arrival time as
     ``created_at``.  A compaction is simply writing this result as the next
-    base table.
+    base table.  ``columns`` and ``ids`` (a few rows with ``post_id``) limit what is read.
     """
     updates = read_batches(spark, paths.table("updates"), UPDATE_SCHEMA)
     if upto is not None:
         updates = updates.filter(F.col(BATCH) <= upto)
     ups = updates.withColumn("created_at", F.col("ingest_ts")).drop("ingest_ts", BATCH)
-    return upsert(posts, ups, order=["seq"]).select(*POST_COLUMNS)
+    if ids is not None:
+        posts, ups = (df.join(F.broadcast(ids), "post_id", "left_semi") for df in (posts, ups))
+    return upsert(posts, ups, order=["seq"], columns=columns)
 
 
 def dashboard_refresher(paths: StreamPaths, posts: DataFrame) -> Callable[[SparkSession, int], None]:
-    """After each batch, rewrite the dashboard tables from the post table as it stands."""
+    """After each batch, rewrite the dashboard tables from the post table as it stands.
+
+    Counts need two short columns of every post; texts and events are read for the newest posts only.
+    """
 
     def refresh(spark: SparkSession, batch_id: int) -> None:
-        table = current_posts(spark, paths, posts, upto=batch_id).checkpoint()
-        figures = {
-            "top_communities": A.dashboard_top_communities(table, 500, 8),
-            "emotion_distribution": A.emotion_distribution(table),
-            "headline": A.headline_stats(table),
-            "feed": A.post_feed(table, 10),
-        }
-        for name, df in figures.items():
-            df.write.mode("overwrite").parquet(paths.table(f"dashboard/{name}"))
+        table = current_posts(spark, paths, posts, batch_id, ["subreddit", "emotion_label"]).persist()
+        try:
+            ids = A.recent_posts(table, 500).select("post_id").checkpoint()
+            newest = current_posts(spark, paths, posts, batch_id, ids=ids).checkpoint()
+            figures = {
+                "top_communities": A.dashboard_top_communities(newest, 500, 8),
+                "emotion_distribution": A.emotion_distribution(table),
+                "headline": A.headline_stats(table),
+                "feed": A.post_feed(newest, 10),
+            }
+            for name, df in figures.items():
+                df.write.mode("overwrite").parquet(paths.table(f"dashboard/{name}"))
+        finally:
+            table.unpersist()
 
     return refresh
 

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from pathlib import Path
 
+from moodlake.operators import analytics as A
 from moodlake.streaming import jobs as S
 
 COLUMNS = "seq long, ingest_ts timestamp, id string, title string, selftext string, created_utc double, subreddit string, score long, num_comments long"
@@ -64,3 +67,34 @@ def test_share_shift_follows_first_arrivals(spark, tmp_path):
     got = {r.community: tuple(r)[1:] for r in spark.read.parquet(paths.table("shift")).collect()}
     # Of 3 to 16 March: a came before; b and c on the 9th, d on the 10th.
     assert got == {"cats": (0, 1, 0.0, 0.5, -0.5), "dogs": (1, 1, 1.0, 0.5, 0.5)}
+
+
+def test_dashboard_is_refreshed_without_a_copy_of_the_post_table(spark, tmp_path):
+    # Made-up posts; each carries an event of 2 kB.
+    def stored(i):
+        event = json.dumps({"meta": {"subreddit": f"c{i % 7}"}, "timestamp": "2024-02-01T10:00:00+00:00", "pad": "x" * 2000})
+        return (f"p{i}", f"text {i}", f"c{i % 7}", ["joy", "fear", "love"][i % 3], 0.5, i, 0, event, dt.datetime(2024, 2, 1) + dt.timedelta(minutes=i))
+
+    schema = "post_id string, text string, subreddit string, emotion_label string, emotion_score double, engagement_score long, num_comments long, raw_data string, created_at timestamp"
+    spark.createDataFrame([stored(i) for i in range(3000)], schema).write.parquet(f"{tmp_path}/posts")
+    posts = spark.read.parquet(f"{tmp_path}/posts")
+    watch = spark.createDataFrame([("cats", True)], "community string, enabled boolean")
+    chunks = [[post(1, at(0), "p5", "so happy"), post(2, at(1), "new", "what a joy")], [post(3, at(2), "p2999", "I am afraid")]]
+    paths = stream_chunks(spark, tmp_path, chunks, COLUMNS, lambda s, p: S.start_ingest(s, watch, p, "table"))
+    kept = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+
+    def size():
+        return sum(f.stat().st_size for f in kept.rglob("*") if f.is_file())
+
+    before = size()
+    S.dashboard_refresher(paths, posts)(spark, 1)
+    assert size() - before < 3000 * 2000 / 2
+    table = S.current_posts(spark, paths, posts)
+    expected = {
+        "top_communities": A.dashboard_top_communities(table, 500, 8),
+        "emotion_distribution": A.emotion_distribution(table),
+        "headline": A.headline_stats(table),
+        "feed": A.post_feed(table, 10),
+    }
+    for name, figures in expected.items():
+        assert sorted(map(tuple, spark.read.parquet(paths.table(f"dashboard/{name}")).collect())) == sorted(map(tuple, figures.collect()))
