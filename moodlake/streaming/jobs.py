@@ -435,7 +435,7 @@ def lake_file_stream(spark: SparkSession, lake_root: str, max_files: int | None
 
 
 def number_lines(batch: DataFrame, relative_to: str | None = None) -> DataFrame:
-    """``(path, line_no, line)`` of a micro-batch; whole files arrive in one batch.
+    """A micro-batch's lines, or what was parsed from them, with ``path`` and ``line_no``; whole files arrive in one batch.
 
     The batch is materialised first so that the scan positions the numbering
     relies on are taken once.  With ``relative_to`` the path is given
@@ -454,14 +454,16 @@ def _regex_quote(text: str) -> str:
 
 
 def start_event_stream(lines: DataFrame, paths: StreamPaths, relative_to: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Parse lake lines as files land; parsed rows are written per batch."""
+    """Parse lake lines as files land; parsed rows are written per batch.
+
+    Lines are parsed where they are scanned: numbering them shuffles them by file, which
+    would leave the parsing to a few tasks.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_lines(batch, relative_to)
-        parsed = E.parse_event_lines(numbered).select(
-            "path", "line_no", "corrupt", "id", "text", "timestamp", "platform", "subreddit", "emotion_label", "emotion_score"
-        )
-        write_batch(parsed, paths.table("events"), batch_id)
+        fields = ["corrupt", "id", "text", "timestamp", "platform", "subreddit", "emotion_label", "emotion_score"]
+        parsed = E.parse_event_lines(batch).select("path", "_block", *fields)
+        write_batch(number_lines(parsed, relative_to), paths.table("events"), batch_id)
 
     return _start(lines, handle, paths, available_now)
 
