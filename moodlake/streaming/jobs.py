@@ -140,9 +140,12 @@ def new_arrivals(batch: DataFrame, paths: StreamPaths, batch_id: int) -> DataFra
     low, high = batch.agg(F.min("seq"), F.max("seq")).first()
     earlier = read_batches(spark, paths.table("arrived"), "seq bigint", before=batch_id)
     held = earlier.filter(F.col("seq").between(low, high)).select("seq")
-    fresh = arrivals(batch).join(held, "seq", "left_anti")
-    write_batch(fresh.select("seq"), paths.table("arrived"), batch_id)
-    return fresh
+
+    def fresh(rows: DataFrame) -> DataFrame:
+        return arrivals(rows).join(held, "seq", "left_anti")
+
+    write_batch(fresh(batch.select("seq")), paths.table("arrived"), batch_id)  # shuffles numbers, not texts
+    return fresh(batch)
 
 
 LEDGER_SCHEMA = "kind string, key string"

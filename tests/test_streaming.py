@@ -98,3 +98,16 @@ def test_dashboard_is_refreshed_without_a_copy_of_the_post_table(spark, tmp_path
     }
     for name, figures in expected.items():
         assert sorted(map(tuple, spark.read.parquet(paths.table(f"dashboard/{name}")).collect())) == sorted(map(tuple, figures.collect()))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_arrivals_are_recorded_without_their_texts(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([post(1, at(0), "a", "x"), post(1, at(0), "a", "x"), post(2, at(0), "b", "y")], COLUMNS).write.parquet(f"{tmp_path}/in")
+    plans, write = [], S.write_batch
+    monkeypatch.setattr(S, "write_batch", lambda df, *args: (plans.append(plan_of(df)), write(df, *args)))
+    fresh = S.new_arrivals(spark.read.parquet(f"{tmp_path}/in"), S.StreamPaths(f"{tmp_path}/out"), 0)
+    assert sorted(r.seq for r in fresh.collect()) == [1, 2]
+    assert len(plans) == 1 and "title" not in plans[0]
