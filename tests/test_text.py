@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from models import content_hash
-from moodlake.functions.text import CleanOptions, clean_text_col, content_hash_col, hashtags_col
+from moodlake.functions.text import CleanOptions, clean_text_col, content_hash_col, hashtags_col, strip_ws_col
 
 # Made-up post texts covering the cleaner's edge cases, with what is left of them.
 CLEANED = [
@@ -51,3 +51,12 @@ def test_hashtags_are_hash_and_word_run(spark):
     df = spark.createDataFrame([("#a1 #b_c, #ü #! x#y",)], "t string")
     (row,) = df.select(hashtags_col(F.col("t")).alias("h")).collect()
     assert row.h == ["#a1", "#b_c", "#ü", "#y"]
+
+
+def test_whitespace_is_what_python_takes_for_it(spark):
+    text = [f"{chr(c)}a{chr(c)}b{chr(c)}" for c in range(0x110000) if not 0xD800 <= c < 0xE000 and (c < 0x3100 or c % 97 == 0 or chr(c).isspace())]
+    df = spark.createDataFrame([(t,) for t in text], "t string")
+    squeezed = clean_text_col(F.col("t"), CleanOptions(lowercase=False, remove_urls=False, remove_mentions=False))
+    for t, stripped, clean in df.select("t", strip_ws_col(F.col("t")), squeezed).collect():
+        assert stripped == t.strip()
+        assert clean == " ".join(t.split())
