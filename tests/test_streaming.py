@@ -111,3 +111,11 @@ def test_arrivals_are_recorded_without_their_texts(spark, tmp_path, monkeypatch)
     fresh = S.new_arrivals(spark.read.parquet(f"{tmp_path}/in"), S.StreamPaths(f"{tmp_path}/out"), 0)
     assert sorted(r.seq for r in fresh.collect()) == [1, 2]
     assert len(plans) == 1 and "title" not in plans[0]
+
+
+def test_lines_are_relayed_without_searching_them_for_whitespace(spark):
+    # Made-up lines.
+    lines = spark.createDataFrame([('　 {"id": "a"}\t',), ("{}",), (" \n",), ("[1]",)], "line string")
+    messages = S.relay_messages(lines)
+    assert sorted((bytes(r.key), bytes(r.value)) for r in messages.collect()) == [(b"", b"{}"), (b"a", b'{"id": "a"}')]
+    assert r"\x{1c}" not in plan_of(messages)  # part of every pattern for whitespace
