@@ -290,8 +290,8 @@ def start_dedup(submissions: DataFrame, paths: StreamPaths, seed_ledger: DataFra
         spark = batch.sparkSession
         subs = arrivals(batch)
         text = clean_text_col(post_text_col(F.col("title"), F.col("selftext")))
-        keyed = D.with_keys(subs.select("seq", "id", text.alias("text")))
-        verdicts = D.dedup_verdicts(keyed.select("seq", "id_key", "hash"), _prior_ledger(spark, paths, seed_ledger, batch_id)).checkpoint()
+        keyed = D.with_keys(subs.select("seq", "id", text.alias("text"))).select("seq", "id_key", "hash").checkpoint()
+        verdicts = D.dedup_verdicts(keyed, _prior_ledger(spark, paths, seed_ledger, batch_id)).checkpoint()
         write_batch(D.kept_keys(verdicts.filter("kept")), paths.table("ledger"), batch_id)
         write_batch(verdicts.select("seq", "kept", "reason"), paths.table("verdicts"), batch_id)
 

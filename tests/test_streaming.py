@@ -113,6 +113,14 @@ def test_arrivals_are_recorded_without_their_texts(spark, tmp_path, monkeypatch)
     assert len(plans) == 1 and "title" not in plans[0]
 
 
+def test_dedup_cleans_each_text_once(spark, tmp_path, monkeypatch):
+    plans, judge = [], S.D.dedup_verdicts
+    monkeypatch.setattr(S.D, "dedup_verdicts", lambda rows, seen: (plans.append(plan_of(rows)), judge(rows, seen))[1])
+    paths = stream_chunks(spark, tmp_path, [[post(1, at(0), "a", "x"), post(2, at(0), "b", "X ")]], COLUMNS, S.start_dedup)
+    assert sorted(map(tuple, S.dedup_results(spark, paths).collect())) == [(1, True, None), (2, False, "content")]
+    assert len(plans) == 1 and "regexp_replace" not in plans[0]
+
+
 def test_lines_are_relayed_without_searching_them_for_whitespace(spark):
     # Made-up lines.
     lines = spark.createDataFrame([('　 {"id": "a"}\t',), ("{}",), (" \n",), ("[1]",)], "line string")
