@@ -351,10 +351,9 @@ def hourly_volume(spark: SparkSession, paths: StreamPaths, upto: int | None = No
     before = None if upto is None else upto + 1
     rows = read_batches(spark, paths.table("rows"), "window_start timestamp, community string, rows bigint", before)
     ids = read_batches(spark, paths.table("ids"), "window_start timestamp, community string, id string", before)
-    r = rows.groupBy("window_start", "community").agg(F.sum("rows").cast("long").alias("rows"))
-    p = ids.groupBy("window_start", "community").agg(F.count_distinct("id").alias("posts"))
-    both = r.withColumnRenamed("community", "_c").join(p, (F.col("_c").eqNullSafe(F.col("community"))) & (r["window_start"] == p["window_start"]), "left")
-    return both.select(r["window_start"], F.col("_c").alias("community"), "rows", F.coalesce("posts", F.lit(0).cast("long")).alias("posts"))
+    # One aggregate over both: a join would broadcast every hour of every community. Ids without a time belong to no hour.
+    both = rows.unionByName(ids.filter("window_start IS NOT NULL"), allowMissingColumns=True)
+    return both.groupBy("window_start", "community").agg(F.sum("rows").cast("long").alias("rows"), F.count_distinct("id").alias("posts"))
 
 
 FIRST_SCHEMA = "id string, seq bigint, ingest_ts timestamp, community string, lag double"

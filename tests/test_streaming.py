@@ -39,6 +39,14 @@ def test_hours_count_an_arrival_once_and_are_reported_once_complete(spark, tmp_p
     assert sorted(map(tuple, S.hourly_volume(spark, paths).collect())) == sorted(done | {(at(3), "dogs", 1, 1)})
 
 
+def test_hourly_volume_broadcasts_nothing(spark, tmp_path):
+    # The last two have no time: they are counted as arrivals, but in no hour's posts.
+    rows = [post(1, at(0), "a", "x"), post(2, at(0), "a", "x"), post(3, at(0), None, "y"), post(4, at(0), "b", "z", None), post(5, None, "c", "v"), post(6, None, "", "w")]
+    volume = S.hourly_volume(spark, stream_chunks(spark, tmp_path, [rows], COLUMNS, S.start_hourly_volume))
+    assert set(map(tuple, volume.collect())) == {(at(0), "cats", 3, 1), (at(0), None, 1, 1), (None, "cats", 2, 0)}
+    assert "Broadcast" not in volume._jdf.queryExecution().executedPlan().toString()
+
+
 def test_metrics_count_an_outcome_once(spark, tmp_path):
     schema = "seq long, ingest_ts timestamp, host string, status string, batch_id long"
     first = [(1, at(0), "h", "ok", 0), (2, at(0), "h", "duplicate", 0)]
