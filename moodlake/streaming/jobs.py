@@ -16,6 +16,7 @@ in one file, as the collector does.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -33,6 +34,7 @@ from moodlake.operators import events as E
 from moodlake.operators.backfill import UPDATE_COLUMNS, upsert
 from moodlake.operators.history import community_col, non_empty_id, share_shift
 from moodlake.plans import ingest as P
+from moodlake.session import shuffle_partitions_at_most
 from moodlake.sources.lake import JSON_WRITE_OPTIONS, event_columns, number_file_lines, with_folders
 from moodlake.sources.tables import arrivals, folder_exists
 from moodlake.sources.topic import TopicConfig, deliver
@@ -56,12 +58,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str]
     )
 
 
-def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows of a batch-keyed table, optionally only of batches before ``before``."""
+def read_batches(spark: SparkSession, root: str, schema: str, before: int | None = None, within: list[str] | None = None) -> DataFrame:
+    """Rows of a batch-keyed table, optionally only of batches before ``before``.
+
+    With ``within``, only these folders under ``root`` are listed and read.
+    """
     full = f"{schema}, {BATCH} bigint"
-    if not folder_exists(spark, root):  # nothing written yet
+    folders = [root] if within is None else [f"{root}/{name}" for name in within]
+    written = [folder for folder in folders if folder_exists(spark, folder)]
+    if not written:
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(root)
+    df = spark.read.schema(full).option("basePath", root).parquet(*written)
     return df if before is None else df.filter(F.col(BATCH) < before)
 
 
@@ -391,6 +398,10 @@ def late_posts(spark: SparkSession, paths: StreamPaths, late_after: float = 8640
 # --------------------------------------------------------------------------- trending communities
 
 
+#: Tasks over stored state each report on all its partitions, so what they send to the driver grows with the square of this.
+STATE_PARTITIONS = 200
+
+
 def start_share_shift(submissions: DataFrame, paths: StreamPaths, days: int = 7, available_now: bool = True) -> StreamingQuery:
     """Keep ``shift`` current: each community's share of new posts in the last ``days`` days and in those before.
 
@@ -398,6 +409,9 @@ def start_share_shift(submissions: DataFrame, paths: StreamPaths, days: int = 7,
     batch only the ids that it touched.  As arrivals come in order, an id is new if its first
     arrival lies behind all earlier batches; rows delivered again change nothing.  New
     posts are filed by day, and the shares are taken from the days they need.
+
+    The state keeps the number of partitions it starts with: the session's shuffle
+    partitions, ``STATE_PARTITIONS`` at most.
     """
     first = F.min(F.struct("seq", utc_date(F.col("ingest_ts")).alias("day"), community_col().alias("community")))
     ids = submissions.groupBy(F.when(non_empty_id(), F.col("id")).alias("id"))
@@ -413,12 +427,15 @@ def start_share_shift(submissions: DataFrame, paths: StreamPaths, days: int = 7,
             return
         new = touched.filter("id IS NOT NULL").select("first.*")
         new = new if clock[0] is None else new.filter(F.col("seq") > clock[0])
-        write_batch(new.groupBy("community", "day").agg(F.count("*").alias("posts")), paths.table("new"), batch_id, ["day"])
+        counts = new.groupBy("community", "day").agg(F.count("*").alias("posts"))
+        write_batch(counts.repartition("day"), paths.table("new"), batch_id, ["day"])  # one file a day
         write_batch(spark.createDataFrame([(seq, end)], "seq bigint, day date"), paths.table("reached"), batch_id)
-        daily = read_batches(spark, paths.table("new"), "community string, posts bigint, day date").filter(F.col(BATCH) <= batch_id)
+        needed = [] if end is None else [f"day={end - dt.timedelta(days=age)}" for age in range(2 * days)]
+        daily = read_batches(spark, paths.table("new"), "community string, posts bigint, day date", batch_id + 1, needed)
         share_shift(daily, end, days).write.mode("overwrite").parquet(paths.table("shift"))
 
-    return _start(state, handle, paths, available_now, output="update")
+    with shuffle_partitions_at_most(submissions.sparkSession, STATE_PARTITIONS):
+        return _start(state, handle, paths, available_now, output="update")
 
 
 # --------------------------------------------------------------------------- lake files

@@ -77,6 +77,19 @@ def test_share_shift_follows_first_arrivals(spark, tmp_path):
     assert got == {"cats": (0, 1, 0.0, 0.5, -0.5), "dogs": (1, 1, 1.0, 0.5, 0.5)}
 
 
+def test_share_shift_state_has_a_bounded_number_of_partitions(spark, tmp_path):
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(S.STATE_PARTITIONS + 10))
+    try:
+        paths = stream_chunks(spark, tmp_path, [[post(1, at(0), "a", "x")]], COLUMNS, S.start_share_shift)
+        assert spark.conf.get(name) == str(S.STATE_PARTITIONS + 10)
+    finally:
+        spark.conf.set(name, before)
+    assert sum(f.name.isdigit() for f in Path(f"{paths.checkpoint}/state/0").iterdir()) == S.STATE_PARTITIONS
+    assert [tuple(r)[:3] for r in spark.read.parquet(paths.table("shift")).collect()] == [("cats", 1, 0)]
+
+
 def test_dashboard_is_refreshed_without_a_copy_of_the_post_table(spark, tmp_path):
     # Made-up posts; each carries an event of 2 kB.
     def stored(i):
