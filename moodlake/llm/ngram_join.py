@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from moodlake.llm.blocks import LOWER, documents, mix, shingle_hashes, text_blocks, utf8, word_hashes, word_spans
 from moodlake.operators.ordered import connected_components
-from moodlake.session import shuffle_files_freed
+from moodlake.session import arrow_batches_at_most, shuffle_files_freed
 
 #: Shingles of a linked pair's prefixes that must meet; one is enough if a set is smaller than ``SHORT``,
 #: so that the prefixes of short texts hold their rarest shingles only, not those that many texts begin with.
@@ -32,6 +32,8 @@ COUNTERS = 1 << 18
 CHUNK = 1 << 12
 #: Pairs of members compared at a time; bounds a task's memory however many members a group has.
 CELLS = 1 << 20
+#: Bytes of texts or shingle sets that a task takes at a time; hashing texts needs dozens of times as much.
+BATCH = 1 << 20
 #: A shingle that more than one in so many members hold is held often.
 OFTEN = 64
 #: Bits of the filter that picks the documents to open.
@@ -235,7 +237,7 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80, key: s
     of an equal set, or null.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
-    with shuffle_files_freed(docs.sparkSession):
+    with shuffle_files_freed(docs.sparkSession), arrow_batches_at_most(docs.sparkSession, BATCH):
         described = describe_sets(rows, size).checkpoint()
         same = ["n", "print_a", "print_b"]
         distinct = described.filter("n > 0 AND id IS NOT NULL").groupBy(*same, "minimum").agg(F.min("id").alias("id"))

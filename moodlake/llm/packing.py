@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodlake.llm.blocks import documents, text_blocks
+from moodlake.llm.blocks import BLOCK_BYTES, documents, text_blocks
+from moodlake.session import arrow_batches_at_most
 
 SEQUENCE = 4096
 END_ID = 1
@@ -210,7 +211,8 @@ def pack_best_fit(items: DataFrame, length: int = SEQUENCE, nearly_full: float =
 
 def pack_documents(docs: DataFrame, vocabulary: str, length: int = SEQUENCE, keep_ids: bool = False) -> DataFrame:
     """The pieces of ``docs`` with the sequence that holds each and its offset there."""
-    pieces = token_pieces(docs, vocabulary, length, keep_ids=keep_ids).withColumn("item", F.monotonically_increasing_id()).checkpoint()
+    with arrow_batches_at_most(docs.sparkSession, BLOCK_BYTES):
+        pieces = token_pieces(docs, vocabulary, length, keep_ids=keep_ids).withColumn("item", F.monotonically_increasing_id()).checkpoint()
     placed = pack_best_fit(pieces.select("item", F.col("length").alias("size")), length)
     return pieces.join(placed, "item").drop("item")
 
